@@ -15,35 +15,40 @@ from shelfwise.sources.tables import RetailTables
 _MOMENTS = "a int, b int, n long, sx long, sy long, sxx long, syy long, sxy long"
 
 
-def _pair_moments(batches):
-    """Per partition of days: co-moments of every store pair over days both report.
-
-    Each input row is one day with the vector of store values (nulls as
-    missing); the output is one row per store pair for the whole partition,
-    so the rows emitted are bounded by stores squared, not by days.
-    """
-    acc = None
-    size = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        mat = np.array([np.asarray(v, dtype=object) for v in pdf["values"]], dtype=object)
-        present = np.vectorize(lambda x: x is not None)(mat)
-        vals = np.where(present, mat, 0).astype(np.int64)
-        mask = present.astype(np.int64)
+def _pair_moments_fn():
+    """The per-partition co-moment step, built as a closure so it ships by value to workers."""
+
+    def _pair_moments(batches):
+        """Per partition of days: co-moments of every store pair over days both report.
+
+        Each input row is one day with the vector of store values (nulls as
+        missing); the output is one row per store pair for the whole partition,
+        so the rows emitted are bounded by stores squared, not by days.
+        """
+        acc = None
+        size = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            mat = np.array([np.asarray(v, dtype=object) for v in pdf["values"]], dtype=object)
+            present = np.vectorize(lambda x: x is not None)(mat)
+            vals = np.where(present, mat, 0).astype(np.int64)
+            mask = present.astype(np.int64)
+            if acc is None:
+                size = vals.shape[1]
+                acc = {k: np.zeros((size, size), dtype=np.int64) for k in ("n", "sx", "sy", "sxx", "syy", "sxy")}
+            acc["n"] += mask.T @ mask
+            acc["sx"] += (vals).T @ mask
+            acc["sy"] += mask.T @ vals
+            acc["sxx"] += (vals * vals).T @ mask
+            acc["syy"] += mask.T @ (vals * vals)
+            acc["sxy"] += vals.T @ vals
         if acc is None:
-            size = vals.shape[1]
-            acc = {k: np.zeros((size, size), dtype=np.int64) for k in ("n", "sx", "sy", "sxx", "syy", "sxy")}
-        acc["n"] += mask.T @ mask
-        acc["sx"] += (vals).T @ mask
-        acc["sy"] += mask.T @ vals
-        acc["sxx"] += (vals * vals).T @ mask
-        acc["syy"] += mask.T @ (vals * vals)
-        acc["sxy"] += vals.T @ vals
-    if acc is None:
-        return
-    a, b = np.triu_indices(size, k=1)
-    yield pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32), **{k: acc[k][a, b] for k in acc}})
+            return
+        a, b = np.triu_indices(size, k=1)
+        yield pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32), **{k: acc[k][a, b] for k in acc}})
+
+    return _pair_moments
 
 
 def store_daily_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +71,7 @@ def store_daily_correlation(spark: SparkSession, folder: str) -> DataFrame:
     dense = vectors.select(
         F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.col("m")[i]).alias("values")
     )
-    moments = dense.mapInPandas(_pair_moments, _MOMENTS).groupBy("a", "b").agg(
+    moments = dense.mapInPandas(_pair_moments_fn(), _MOMENTS).groupBy("a", "b").agg(
         *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]
     )
     a_name = index.select(F.col("idx").alias("a"), F.col("store_id").alias("store_a"))
