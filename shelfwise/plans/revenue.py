@@ -242,3 +242,123 @@ def revenue_with_carried_prices(spark: SparkSession, folder: str) -> DataFrame:
         F.col("carried_lines").cast("bigint").alias("carried_lines"),
         F.col("unpriced_lines").cast("bigint").alias("unpriced_lines"),
     )
+
+
+# DuckDB statements of these reports over the same tables (views named after
+# them).  The shared part: positive sale lines with their calendar week and
+# month, priced with the smallest non-null price of the week.
+_PRICED_LINES = """
+WITH lines AS (
+  SELECT l.store_id, l.item_id, l.state_id, l.cat_id, l.dept_id, l.u, c.wm_yr_wk, c.year, c.month
+  FROM (SELECT store_id, item_id, state_id, cat_id, dept_id, d, u
+        FROM daily_units UNPIVOT INCLUDE NULLS (u FOR d IN (COLUMNS('^d_[0-9]+$')))) l
+  LEFT JOIN trade_calendar c ON c.d = l.d
+  WHERE l.u > 0
+), wp AS (
+  SELECT store_id, item_id, wm_yr_wk, min(sell_price) AS price
+  FROM sell_prices WHERE sell_price IS NOT NULL GROUP BY store_id, item_id, wm_yr_wk
+), priced AS (
+  SELECT lines.*, wp.price, lines.u * CAST(wp.price AS DECIMAL(18, 4)) AS rev
+  FROM lines LEFT JOIN wp USING (store_id, item_id, wm_yr_wk)
+), weekly AS (
+  SELECT store_id, wm_yr_wk, CAST(sum(u) AS BIGINT) AS units,
+         CAST(sum(CASE WHEN price IS NULL THEN u ELSE 0 END) AS BIGINT) AS unpriced_units,
+         sum(rev) AS rev
+  FROM priced GROUP BY store_id, wm_yr_wk
+)
+"""
+
+STORE_REVENUE_BY_WEEK_SQL = _PRICED_LINES + """
+SELECT store_id, wm_yr_wk, units, unpriced_units, CAST(rev AS DOUBLE) AS revenue FROM weekly
+"""
+
+REVENUE_ROLLUP_SQL = _PRICED_LINES + """
+SELECT 'total' AS level, NULL AS state_id, NULL AS store_id, NULL AS cat_id, NULL AS dept_id,
+       CAST(sum(u) AS BIGINT) AS units, CAST(sum(rev) AS DOUBLE) AS revenue FROM priced
+UNION ALL SELECT 'state', state_id, NULL, NULL, NULL, CAST(sum(u) AS BIGINT), CAST(sum(rev) AS DOUBLE)
+  FROM priced GROUP BY state_id
+UNION ALL SELECT 'store', state_id, store_id, NULL, NULL, CAST(sum(u) AS BIGINT), CAST(sum(rev) AS DOUBLE)
+  FROM priced GROUP BY state_id, store_id
+UNION ALL SELECT 'category', NULL, NULL, cat_id, NULL, CAST(sum(u) AS BIGINT), CAST(sum(rev) AS DOUBLE)
+  FROM priced GROUP BY cat_id
+UNION ALL SELECT 'department', NULL, NULL, cat_id, dept_id, CAST(sum(u) AS BIGINT), CAST(sum(rev) AS DOUBLE)
+  FROM priced GROUP BY cat_id, dept_id
+UNION ALL SELECT 'store_category', NULL, store_id, cat_id, NULL, CAST(sum(u) AS BIGINT), CAST(sum(rev) AS DOUBLE)
+  FROM priced GROUP BY store_id, cat_id
+"""
+
+CATEGORY_REVENUE_SHARE_SQL = _PRICED_LINES + """
+, per AS (SELECT store_id, cat_id, sum(rev) AS rev FROM priced GROUP BY ALL HAVING sum(rev) IS NOT NULL)
+SELECT store_id, cat_id, CAST(rev AS DOUBLE) AS revenue,
+       CAST(rev AS DOUBLE) / CAST(sum(rev) OVER (PARTITION BY store_id) AS DOUBLE) AS share
+FROM per
+"""
+
+TOP_DEPARTMENTS_PER_STORE_SQL = _PRICED_LINES + """
+, per AS (SELECT store_id, dept_id, sum(rev) AS rev FROM priced GROUP BY ALL HAVING sum(rev) IS NOT NULL)
+SELECT store_id, dept_id, CAST(rev AS DOUBLE) AS revenue, CAST(r AS INT) AS dept_rank
+FROM (SELECT *, rank() OVER (PARTITION BY store_id ORDER BY rev DESC) AS r FROM per) WHERE r <= 2
+"""
+
+STORE_RANK_BY_WEEK_SQL = _PRICED_LINES + """
+SELECT wm_yr_wk, store_id, CAST(rev AS DOUBLE) AS revenue,
+       CAST(rank() OVER (PARTITION BY wm_yr_wk ORDER BY rev DESC NULLS LAST) AS INT) AS store_rank
+FROM weekly
+"""
+
+RUNNING_STORE_REVENUE_SQL = _PRICED_LINES + """
+SELECT store_id, wm_yr_wk, CAST(rev AS DOUBLE) AS revenue,
+       CAST(coalesce(sum(rev) OVER (PARTITION BY store_id ORDER BY wm_yr_wk), 0) AS DOUBLE) AS running_revenue
+FROM weekly
+"""
+
+YEAR_OVER_YEAR_STORE_REVENUE_SQL = _PRICED_LINES + """
+SELECT w.store_id, w.wm_yr_wk, CAST(w.rev AS DOUBLE) AS revenue, CAST(p.rev AS DOUBLE) AS prior_revenue,
+       CASE WHEN p.rev <> 0 THEN CAST(w.rev AS DOUBLE) / CAST(p.rev AS DOUBLE) - 1 END AS growth
+FROM weekly w LEFT JOIN weekly p ON p.store_id = w.store_id AND p.wm_yr_wk = w.wm_yr_wk - 100
+"""
+
+MONTHLY_REVENUE_BY_STATE_SQL = _PRICED_LINES + """
+SELECT CAST(year AS INT) AS year, CAST(month AS INT) AS month,
+       CAST(sum(rev) FILTER (WHERE state_id = 'AZ') AS DOUBLE) AS AZ,
+       CAST(sum(rev) FILTER (WHERE state_id = 'CO') AS DOUBLE) AS CO,
+       CAST(sum(rev) FILTER (WHERE state_id = 'NM') AS DOUBLE) AS NM,
+       CAST(sum(rev) FILTER (WHERE state_id = 'UT') AS DOUBLE) AS UT,
+       CAST(sum(rev) FILTER (WHERE state_id = 'NE') AS DOUBLE) AS NE,
+       CAST(sum(rev) FILTER (WHERE state_id IN ('AZ', 'CO', 'NM', 'UT', 'NE')) AS DOUBLE) AS total
+FROM priced WHERE state_id IS NOT NULL AND price IS NOT NULL
+GROUP BY year, month
+"""
+
+ABC_REVENUE_CLASS_SQL = _PRICED_LINES + """
+, per AS (SELECT store_id, item_id, sum(rev) AS rev FROM priced GROUP BY ALL HAVING sum(rev) IS NOT NULL)
+, cum AS (
+  SELECT *, coalesce(sum(rev) OVER (PARTITION BY store_id ORDER BY rev DESC, item_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
+         sum(rev) OVER (PARTITION BY store_id) AS total
+  FROM per)
+SELECT store_id, item_id, CAST(rev AS DOUBLE) AS revenue,
+       CAST(before AS DOUBLE) / CAST(total AS DOUBLE) AS share_before,
+       CASE WHEN CAST(before AS DOUBLE) / CAST(total AS DOUBLE) < 0.80 THEN 'A'
+            WHEN CAST(before AS DOUBLE) / CAST(total AS DOUBLE) < 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM cum
+"""
+
+UNPRICED_SALES_REPORT_SQL = _PRICED_LINES + """
+SELECT store_id, count(*) AS sale_lines, count(*) FILTER (WHERE price IS NULL) AS unpriced_lines,
+       CAST(coalesce(sum(u) FILTER (WHERE price IS NULL), 0) AS BIGINT) AS unpriced_units,
+       count(*) FILTER (WHERE price IS NULL) / count(*) AS unpriced_share
+FROM priced GROUP BY store_id
+"""
+
+REVENUE_WITH_CARRIED_PRICES_SQL = _PRICED_LINES + """
+, carried AS (
+  SELECT p.*, e.price AS earlier
+  FROM priced p ASOF LEFT JOIN wp e
+    ON e.store_id = p.store_id AND e.item_id = p.item_id AND p.wm_yr_wk > e.wm_yr_wk)
+SELECT store_id,
+       CAST(sum(u * CAST(coalesce(price, earlier) AS DECIMAL(18, 4))) AS DOUBLE) AS revenue,
+       count(*) FILTER (WHERE price IS NULL AND earlier IS NOT NULL) AS carried_lines,
+       count(*) FILTER (WHERE price IS NULL AND earlier IS NULL) AS unpriced_lines
+FROM carried GROUP BY store_id
+"""
