@@ -244,3 +244,76 @@ def seasonal_naive_forecast_error(spark: SparkSession, folder: str) -> DataFrame
         F.avg(F.abs(diff)).alias("mae"),
         F.sqrt(F.avg(diff * diff)).alias("rmse"),
     )
+
+
+# DuckDB statements of these reports over the same tables.
+_CURRENT = """
+WITH rec AS (
+  SELECT DISTINCT record_id, item_id, upper(trim(store_id, ' ')) AS store_id, d, unit_sales, received_at, source
+  FROM unit_sales_feed
+), cur AS (
+  SELECT item_id, store_id, d,
+         arg_max(unit_sales, struct_pack(r := received_at, i := record_id)) AS unit_sales,
+         arg_max(record_id, struct_pack(r := received_at, i := record_id)) AS record_id,
+         max(received_at) AS received_at, CAST(count(*) AS INT) AS versions
+  FROM rec GROUP BY item_id, store_id, d
+)
+"""
+
+FEED_CURRENT_RECORDS_SQL = _CURRENT + "SELECT * FROM cur"
+
+FEED_MERGE_DAILY_TABLE_SQL = _CURRENT + (
+    "SELECT item_id, store_id, d, unit_sales, record_id, received_at FROM cur"
+)
+
+FEED_QUARANTINE_SQL = _CURRENT + """
+SELECT record_id, item_id, store_id, d, unit_sales, reason FROM (
+  SELECT r.*, CASE
+    WHEN unit_sales IS NULL THEN 'null_units'
+    WHEN unit_sales < 0 THEN 'negative_units'
+    WHEN NOT EXISTS (SELECT 1 FROM trade_calendar c WHERE c.d = r.d) THEN 'unknown_day'
+    WHEN NOT EXISTS (SELECT 1 FROM daily_units w WHERE w.store_id = r.store_id) THEN 'unknown_store'
+    WHEN NOT EXISTS (SELECT 1 FROM daily_units w WHERE w.store_id = r.store_id AND w.item_id = r.item_id)
+      THEN 'unknown_item' END AS reason
+  FROM rec r) WHERE reason IS NOT NULL
+"""
+
+FEED_LATENESS_REPORT_SQL = _CURRENT + """
+SELECT r.d, count(*) AS records,
+       count(*) FILTER (WHERE epoch(r.received_at) - epoch(CAST(c.date + 1 AS TIMESTAMP)) > 24 * 3600) AS late_records,
+       max((epoch(r.received_at) - epoch(CAST(c.date + 1 AS TIMESTAMP))) / 3600.0) AS max_lateness_hours
+FROM rec r JOIN trade_calendar c ON c.d = r.d GROUP BY r.d
+"""
+
+# One column per feed day d_1914 .. d_1969, in day order.
+_FEED_DAY_COLUMNS = ",\n".join(
+    f"  CAST(coalesce(max(c.unit_sales) FILTER (WHERE c.d = 'd_{n}'),"
+    f" CASE WHEN count(c.d) FILTER (WHERE c.d = 'd_{n}') > 0 THEN NULL ELSE 0 END) AS INT) AS d_{n}"
+    for n in range(FEED_FIRST_DAY, FEED_LAST_DAY + 1)
+)
+
+EXTEND_WIDE_WITH_FEED_SQL = _CURRENT + f"""
+, pairs AS (SELECT DISTINCT item_id, store_id FROM daily_units)
+SELECT p.item_id, p.store_id,
+{_FEED_DAY_COLUMNS}
+FROM pairs p LEFT JOIN cur c ON c.item_id = p.item_id AND c.store_id = p.store_id
+GROUP BY p.item_id, p.store_id
+"""
+
+SEASONAL_NAIVE_FORECAST_ERROR_SQL = _CURRENT + """
+, pairs AS (SELECT DISTINCT store_id, item_id FROM daily_units)
+, hist AS (
+  SELECT store_id, item_id, CAST(substr(d, 3) AS INT) AS day_no, coalesce(sum(u), 0) AS units
+  FROM (SELECT store_id, item_id, d_1907, d_1908, d_1909, d_1910, d_1911, d_1912, d_1913 FROM daily_units)
+       UNPIVOT INCLUDE NULLS (u FOR d IN (COLUMNS('^d_')))
+  GROUP BY ALL)
+, days AS (SELECT range AS n FROM range(1914, 1970))
+, err AS (
+  SELECT p.store_id, p.item_id, days.n, CAST(h.units AS DOUBLE) AS fc,
+         CAST(coalesce(c.unit_sales, 0) AS DOUBLE) AS act
+  FROM pairs p CROSS JOIN days
+  JOIN hist h ON h.store_id = p.store_id AND h.item_id = p.item_id AND h.day_no = 1906 + ((days.n - 1914) % 7) + 1
+  LEFT JOIN cur c ON c.store_id = p.store_id AND c.item_id = p.item_id AND c.d = 'd_' || days.n)
+SELECT store_id, count(DISTINCT item_id) AS pairs, avg(abs(fc - act)) AS mae, sqrt(avg((fc - act) ^ 2)) AS rmse
+FROM err GROUP BY store_id
+"""

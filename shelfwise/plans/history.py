@@ -351,3 +351,178 @@ def item_store_summary(spark: SparkSession, folder: str) -> DataFrame:
         *PAIR, "dept_id", "cat_id", F.col("units").cast("bigint").alias("units"), "selling_days",
         to_double(F.col("revenue")).alias("revenue"), "min_price", "max_price",
     )
+
+
+# DuckDB statements of these reports over the same tables.  The shared part:
+# daily units per pair (copies summed, nulls skipped) on every day.
+_PAIR_DAYS = """
+WITH long AS (
+  SELECT store_id, item_id, state_id, cat_id, dept_id, CAST(substr(d, 3) AS INT) AS day_no, d, u
+  FROM daily_units UNPIVOT INCLUDE NULLS (u FOR d IN (COLUMNS('^d_[0-9]+$')))
+), pair_days AS (
+  SELECT store_id, item_id, day_no, CAST(sum(u) AS BIGINT) AS units FROM long GROUP BY ALL
+), firsts AS (
+  SELECT store_id, item_id, min(day_no) FILTER (WHERE units > 0) AS f, max(day_no) AS last_day
+  FROM pair_days GROUP BY ALL
+)
+"""
+
+DAILY_STORE_UNITS_SQL = _PAIR_DAYS + """
+SELECT l.store_id, l.d, c.date, CAST(sum(l.u) AS BIGINT) AS units
+FROM long l LEFT JOIN trade_calendar c ON c.d = l.d GROUP BY l.store_id, l.d, c.date
+"""
+
+WEEKLY_ITEM_STORE_UNITS_SQL = _PAIR_DAYS + """
+, weeks AS (SELECT wm_yr_wk, CAST(count(*) AS INT) AS days FROM trade_calendar
+            WHERE CAST(substr(d, 3) AS INT) <= (SELECT max(day_no) FROM long) GROUP BY wm_yr_wk)
+SELECT l.store_id, l.item_id, c.wm_yr_wk, CAST(sum(l.u) AS BIGINT) AS units, w.days
+FROM long l JOIN trade_calendar c ON c.d = l.d JOIN weeks w ON w.wm_yr_wk = c.wm_yr_wk
+GROUP BY l.store_id, l.item_id, c.wm_yr_wk, w.days
+"""
+
+TOP_ITEMS_PER_STORE_WEEKLY_SQL = WEEKLY_ITEM_STORE_UNITS_SQL.replace(
+    "GROUP BY l.store_id, l.item_id, c.wm_yr_wk, w.days",
+    "GROUP BY l.store_id, l.item_id, c.wm_yr_wk, w.days HAVING sum(l.u) > 0",
+)
+TOP_ITEMS_PER_STORE_WEEKLY_SQL = (
+    "SELECT store_id, wm_yr_wk, item_id, units, CAST(r AS INT) AS item_rank FROM ("
+    " SELECT *, rank() OVER (PARTITION BY store_id, wm_yr_wk ORDER BY units DESC) AS r FROM ("
+    + TOP_ITEMS_PER_STORE_WEEKLY_SQL + "))  WHERE r <= 3"
+)
+
+TOP_ITEMS_PER_STATE_SQL = _PAIR_DAYS + """
+SELECT state_id, item_id, units, CAST(r AS INT) AS item_rank FROM (
+  SELECT state_id, item_id, CAST(sum(u) AS BIGINT) AS units,
+         rank() OVER (PARTITION BY state_id ORDER BY sum(u) DESC NULLS LAST) AS r
+  FROM long WHERE state_id IS NOT NULL GROUP BY state_id, item_id
+) WHERE r <= 3
+"""
+
+WEEKDAY_PROFILE_SQL = _PAIR_DAYS + """
+, per AS (SELECT l.store_id, c.weekday, sum(l.u) AS units FROM long l JOIN trade_calendar c ON c.d = l.d
+          GROUP BY ALL)
+SELECT store_id, weekday, CAST(units AS BIGINT) AS units,
+       CASE WHEN sum(units) OVER (PARTITION BY store_id) <> 0
+            THEN units / sum(units) OVER (PARTITION BY store_id) END AS share
+FROM per
+"""
+
+EVENT_DAY_UPLIFT_SQL = _PAIR_DAYS + """
+, per AS (SELECT store_id, d, sum(u) AS units FROM long GROUP BY ALL HAVING sum(u) IS NOT NULL)
+, s AS (SELECT p.store_id, CAST(count(*) FILTER (WHERE c.event_name_1 IS NOT NULL) AS INT) AS event_days,
+               avg(units) FILTER (WHERE c.event_name_1 IS NOT NULL) AS event_mean,
+               avg(units) FILTER (WHERE c.event_name_1 IS NULL) AS other_mean
+        FROM per p JOIN trade_calendar c ON c.d = p.d GROUP BY p.store_id)
+SELECT *, CASE WHEN other_mean <> 0 THEN event_mean / other_mean - 1 END AS uplift FROM s
+"""
+
+SNAP_DAY_UPLIFT_SQL = _PAIR_DAYS + """
+, per AS (SELECT state_id, d, sum(u) AS units FROM long
+          WHERE state_id IN ('AZ', 'CO', 'NM', 'UT', 'NE') GROUP BY ALL HAVING sum(u) IS NOT NULL)
+, f AS (SELECT p.state_id, p.units,
+               CASE p.state_id WHEN 'AZ' THEN c.snap_AZ WHEN 'CO' THEN c.snap_CO WHEN 'NM' THEN c.snap_NM
+                               WHEN 'UT' THEN c.snap_UT ELSE c.snap_NE END = 1 AS snap
+        FROM per p JOIN trade_calendar c ON c.d = p.d)
+, s AS (SELECT state_id, CAST(count(*) FILTER (WHERE snap) AS INT) AS snap_days,
+               avg(units) FILTER (WHERE snap) AS snap_mean, avg(units) FILTER (WHERE NOT snap) AS other_mean
+        FROM f GROUP BY state_id)
+SELECT *, CASE WHEN other_mean <> 0 THEN snap_mean / other_mean - 1 END AS uplift FROM s
+"""
+
+ROLLING_28_DAY_UNITS_SQL = _PAIR_DAYS + """
+SELECT store_id, item_id, day_no, units,
+       CAST(sum(units) OVER (PARTITION BY store_id, item_id ORDER BY day_no
+                             RANGE BETWEEN 27 PRECEDING AND CURRENT ROW) AS BIGINT) AS units_28d,
+       CAST(least(day_no, 28) AS INT) AS days_in_window
+FROM pair_days
+"""
+
+ITEM_FIRST_SALE_DAY_SQL = _PAIR_DAYS + """
+, s AS (SELECT store_id, item_id, min(day_no) FILTER (WHERE units > 0) AS f,
+               max(day_no) FILTER (WHERE units > 0) AS l FROM pair_days GROUP BY ALL)
+SELECT s.store_id, s.item_id, CAST(f AS INT) AS first_sale_day, CAST(l AS INT) AS last_sale_day,
+       c.date AS first_sale_date, CAST(l - f + 1 AS INT) AS active_days
+FROM s LEFT JOIN trade_calendar c ON c.d = 'd_' || s.f
+"""
+
+_ZERO_RUNS = _PAIR_DAYS + """
+, zeros AS (
+  SELECT p.store_id, p.item_id, p.day_no,
+         p.day_no - row_number() OVER (PARTITION BY p.store_id, p.item_id ORDER BY p.day_no) AS grp
+  FROM pair_days p JOIN firsts f USING (store_id, item_id)
+  WHERE f.f IS NOT NULL AND p.day_no > f.f AND p.units = 0
+), runs AS (
+  SELECT store_id, item_id, min(day_no) AS s, max(day_no) AS e, count(*) AS len FROM zeros GROUP BY store_id, item_id, grp
+)
+"""
+
+LONGEST_ZERO_RUN_SQL = _ZERO_RUNS + """
+, best AS (SELECT store_id, item_id, max(len) AS longest, arg_min(s, struct_pack(neg := -len, s := s)) AS run_start,
+                  sum(len) AS zero_days FROM runs GROUP BY ALL)
+SELECT f.store_id, f.item_id, CAST(coalesce(b.longest, 0) AS INT) AS longest_run,
+       CAST(b.run_start AS INT) AS run_start, CAST(coalesce(b.zero_days, 0) AS INT) AS zero_days
+FROM firsts f LEFT JOIN best b USING (store_id, item_id) WHERE f.f IS NOT NULL
+"""
+
+STOCKOUT_PERIODS_SQL = _ZERO_RUNS + """
+SELECT store_id, item_id, CAST(s AS INT) AS start_day, CAST(e AS INT) AS end_day, CAST(len AS INT) AS length
+FROM runs WHERE len >= 28
+"""
+
+INTERMITTENCY_CLASS_SQL = _PAIR_DAYS + """
+, s AS (SELECT p.store_id, p.item_id, count(*) AS n, min(f.f) AS f, max(f.last_day) AS last_day,
+               avg(units) AS m, stddev_pop(units) AS sd
+        FROM pair_days p JOIN firsts f USING (store_id, item_id)
+        WHERE f.f IS NOT NULL AND p.day_no >= f.f AND p.units > 0 GROUP BY ALL)
+, c AS (SELECT store_id, item_id, CAST(n AS INT) AS demand_days, (last_day - f + 1) / n AS adi,
+               power(sd / m, 2) AS cv2 FROM s)
+SELECT *, CASE WHEN adi < 1.32 AND cv2 < 0.49 THEN 'smooth' WHEN adi >= 1.32 AND cv2 < 0.49 THEN 'intermittent'
+               WHEN adi < 1.32 AND cv2 >= 0.49 THEN 'erratic' ELSE 'lumpy' END AS demand_class
+FROM c
+"""
+
+DEMAND_SPIKE_FLAGS_SQL = _PAIR_DAYS + """
+, w AS (SELECT *, avg(coalesce(units, 0)) OVER win AS baseline_mean,
+               stddev_pop(coalesce(units, 0)) OVER win AS baseline_std
+        FROM pair_days
+        WINDOW win AS (PARTITION BY store_id, item_id ORDER BY day_no ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT store_id, item_id, day_no, units, baseline_mean, baseline_std FROM w
+WHERE day_no >= 29 AND units IS NOT NULL AND units >= 5 AND units > baseline_mean + 4 * baseline_std
+"""
+
+NEW_ITEM_RAMP_UP_SQL = _PAIR_DAYS + """
+SELECT p.store_id, p.item_id, CAST(f.f AS INT) AS first_sale_day,
+       CAST(sum(units) FILTER (WHERE p.day_no BETWEEN f.f AND f.f + 6) AS BIGINT) AS units_week_1,
+       CAST(sum(units) FILTER (WHERE p.day_no BETWEEN f.f + 7 AND f.f + 13) AS BIGINT) AS units_week_2,
+       CAST(sum(units) FILTER (WHERE p.day_no BETWEEN f.f + 14 AND f.f + 20) AS BIGINT) AS units_week_3,
+       CAST(sum(units) FILTER (WHERE p.day_no BETWEEN f.f + 21 AND f.f + 27) AS BIGINT) AS units_week_4
+FROM pair_days p JOIN firsts f USING (store_id, item_id)
+WHERE f.f > 1 AND f.f + 27 <= f.last_day
+GROUP BY p.store_id, p.item_id, f.f
+"""
+
+ITEM_STORE_SUMMARY_SQL = _PAIR_DAYS + """
+, lines AS (SELECT l.store_id, l.item_id, l.u, c.wm_yr_wk FROM long l
+            LEFT JOIN trade_calendar c ON c.d = l.d WHERE l.u > 0)
+, wp AS (SELECT store_id, item_id, wm_yr_wk, min(sell_price) AS price FROM sell_prices
+         WHERE sell_price IS NOT NULL GROUP BY ALL)
+, rev AS (SELECT store_id, item_id, sum(u * CAST(price AS DECIMAL(18, 4))) AS revenue
+          FROM lines LEFT JOIN wp USING (store_id, item_id, wm_yr_wk) GROUP BY ALL)
+, pr AS (SELECT store_id, item_id, min(sell_price) AS min_price, max(sell_price) AS max_price
+         FROM sell_prices GROUP BY ALL)
+, u AS (SELECT store_id, item_id, CAST(sum(units) AS BIGINT) AS units,
+               CAST(count(*) FILTER (WHERE units > 0) AS INT) AS selling_days FROM pair_days GROUP BY ALL)
+, a AS (SELECT store_id, item_id, min(dept_id) AS dept_id, min(cat_id) AS cat_id FROM daily_units GROUP BY ALL)
+SELECT u.store_id, u.item_id, a.dept_id, a.cat_id, u.units, u.selling_days,
+       CAST(rev.revenue AS DOUBLE) AS revenue, pr.min_price, pr.max_price
+FROM u JOIN a USING (store_id, item_id) LEFT JOIN rev USING (store_id, item_id) LEFT JOIN pr USING (store_id, item_id)
+"""
+
+EXPONENTIAL_SMOOTHING_FORECAST_SQL = _PAIR_DAYS + """
+SELECT p.store_id, p.item_id, CAST(f.f AS INT) AS first_sale_day,
+       coalesce(sum(CASE WHEN p.day_no = f.f THEN power(0.9, f.last_day - p.day_no)
+                         WHEN p.day_no > f.f THEN 0.1 * power(0.9, f.last_day - p.day_no) END
+                    * coalesce(p.units, 0)), 0) AS level
+FROM pair_days p JOIN firsts f USING (store_id, item_id)
+GROUP BY p.store_id, p.item_id, f.f
+"""
