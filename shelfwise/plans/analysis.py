@@ -183,3 +183,36 @@ def kmeans_demand_profiles(spark: SparkSession, folder: str, k: int = 8) -> Data
 
     work_dir(spark, "kmeans")
     return kmeans_profiles(weekday_profiles(t.daily_units, t.calendar), k)
+
+
+# DuckDB statements of these reports over the same tables.
+STORE_DAILY_CORRELATION_SQL = """
+WITH s AS (
+  SELECT store_id, d, sum(u) AS units
+  FROM daily_units UNPIVOT INCLUDE NULLS (u FOR d IN (COLUMNS('^d_[0-9]+$'))) GROUP BY ALL
+), j AS (
+  SELECT a.store_id AS store_a, b.store_id AS store_b, a.units AS x, b.units AS y
+  FROM s a JOIN s b ON a.d = b.d AND a.store_id < b.store_id
+  WHERE a.units IS NOT NULL AND b.units IS NOT NULL
+)
+SELECT store_a, store_b, CAST(count(*) AS INT) AS days,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation
+FROM j GROUP BY store_a, store_b
+"""
+
+CONFLICTING_IDS_REPORT_SQL = """
+WITH rows_per AS (SELECT id, count(*) AS n FROM daily_units GROUP BY id),
+dist AS (SELECT DISTINCT * FROM daily_units),
+versions AS (SELECT id, count(*) AS v FROM dist GROUP BY id HAVING count(*) >= 2),
+cells AS (
+  SELECT id, d, u FROM (SELECT * FROM dist WHERE id IN (SELECT id FROM versions))
+  UNPIVOT INCLUDE NULLS (u FOR d IN (COLUMNS('^d_[0-9]+$')))
+),
+diff AS (
+  SELECT id, count(*) FILTER (WHERE min_u <> max_u OR (nulls > 0 AND nulls < k)) AS differing
+  FROM (SELECT id, d, min(u) AS min_u, max(u) AS max_u, count(*) - count(u) AS nulls, count(*) AS k
+        FROM cells GROUP BY id, d) GROUP BY id
+)
+SELECT v.id, r.n AS rows, v.v AS versions, CAST(coalesce(diff.differing, 0) AS INT) AS differing_days
+FROM versions v JOIN rows_per r USING (id) LEFT JOIN diff USING (id)
+"""

@@ -59,3 +59,14 @@ def heavy_hitter_items(spark: SparkSession, folder: str, share: float = 0.001) -
     return per_item.where(F.col("units") >= F.lit(share) * total).select(
         "item_id", F.col("units").cast("bigint").alias("units")
     )
+
+
+# DuckDB statement of the exact heavy hitters over the same tables.
+HEAVY_HITTER_ITEMS_SQL = """
+WITH per AS (
+  SELECT item_id, sum(u) AS units
+  FROM daily_units UNPIVOT (u FOR d IN (COLUMNS('^d_[0-9]+$'))) WHERE u > 0 GROUP BY item_id
+)
+SELECT item_id, CAST(units AS BIGINT) AS units FROM per
+WHERE units >= 0.001 * (SELECT sum(units) FROM per)
+"""

@@ -322,3 +322,48 @@ def stream_watermarked_day_totals(spark: SparkSession, folder: str, lateness_hou
         "store_id", "d", F.col("closes_at").cast("timestamp_ntz").alias("closes_at"), F.col("records").cast("bigint").alias("records"),
         F.col("units").cast("bigint").alias("units"),
     )
+
+
+# DuckDB statements of the final results over the whole feed.
+_CURRENT = """
+WITH rec AS (
+  SELECT DISTINCT record_id, item_id, upper(trim(store_id, ' ')) AS store_id, d, unit_sales, received_at
+  FROM unit_sales_feed
+), cur AS (
+  SELECT item_id, store_id, d, arg_max(unit_sales, struct_pack(r := received_at, i := record_id)) AS unit_sales
+  FROM rec GROUP BY item_id, store_id, d
+)
+"""
+
+STREAM_FEED_INGEST_SQL = _CURRENT + "SELECT record_id, item_id, store_id, d, unit_sales, received_at FROM rec"
+
+STREAM_STORE_DAILY_UNITS_SQL = _CURRENT + """
+SELECT store_id, d, CAST(sum(unit_sales) AS BIGINT) AS units, count(*) FILTER (WHERE unit_sales > 0) AS items
+FROM cur GROUP BY store_id, d
+"""
+
+STREAM_HOURLY_ARRIVALS_SQL = _CURRENT + """
+SELECT date_trunc('hour', received_at) AS window_start,
+       date_trunc('hour', received_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS records, CAST(sum(unit_sales) AS BIGINT) AS units
+FROM rec GROUP BY 1, 2
+"""
+
+STREAM_STORE_WEEK_REVENUE_SQL = _CURRENT + """
+, wp AS (SELECT store_id, item_id, wm_yr_wk, min(sell_price) AS price FROM sell_prices
+         WHERE sell_price IS NOT NULL GROUP BY ALL)
+SELECT c.store_id, k.wm_yr_wk, CAST(sum(c.unit_sales) AS BIGINT) AS units,
+       CAST(coalesce(sum(c.unit_sales) FILTER (WHERE p.price IS NULL), 0) AS BIGINT) AS unpriced_units,
+       CAST(sum(c.unit_sales * CAST(p.price AS DECIMAL(18, 4))) AS DOUBLE) AS revenue
+FROM cur c LEFT JOIN trade_calendar k ON k.d = c.d
+LEFT JOIN wp p ON p.store_id = c.store_id AND p.item_id = c.item_id AND p.wm_yr_wk = k.wm_yr_wk
+WHERE c.unit_sales > 0 GROUP BY c.store_id, k.wm_yr_wk
+"""
+
+STREAM_TOP_ITEMS_PER_STORE_SQL = _CURRENT + """
+SELECT store_id, item_id, units, CAST(r AS INT) AS item_rank FROM (
+  SELECT store_id, item_id, CAST(sum(unit_sales) AS BIGINT) AS units,
+         rank() OVER (PARTITION BY store_id ORDER BY sum(unit_sales) DESC) AS r
+  FROM cur GROUP BY store_id, item_id HAVING count(unit_sales) > 0
+) WHERE r <= 2
+"""
