@@ -263,20 +263,27 @@ def intermittency_class(spark: SparkSession, folder: str) -> DataFrame:
     )
     stats = demand.groupBy(*PAIR).agg(
         F.min("first").alias("first"),
-        F.count(F.lit(1)).alias("demand_days"),
-        F.avg("units").alias("mean"),
-        F.stddev_pop("units").alias("std"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("units").cast("decimal(38,0)").alias("s"),
+        F.sum(F.col("units").cast("decimal(38,0)") * F.col("units")).alias("ss"),
     )
-    adi = (F.lit(last) - F.col("first") + 1) / F.col("demand_days")
-    cv2 = F.pow(F.col("std") / F.col("mean"), 2)
-    out = stats.select(*PAIR, F.col("demand_days").cast("int").alias("demand_days"), adi.alias("adi"), cv2.alias("cv2"))
-    return out.withColumn(
-        "demand_class",
-        F.when((F.col("adi") < 1.32) & (F.col("cv2") < 0.49), "smooth")
-        .when((F.col("adi") >= 1.32) & (F.col("cv2") < 0.49), "intermittent")
-        .when((F.col("adi") < 1.32) & (F.col("cv2") >= 0.49), "erratic")
-        .otherwise("lumpy"),
+    # Class thresholds are decided on exact integers: cv2 = (n*ss - s^2) / s^2
+    # and adi = span / n, so a value exactly on 0.49 or 1.32 never flips.
+    span = F.lit(last) - F.col("first") + 1
+    var_num = F.col("n") * F.col("ss") - F.col("s") * F.col("s")
+    low_cv = var_num * 100 < F.col("s") * F.col("s") * 49
+    short_adi = span * 100 < F.col("n") * 132
+    out = stats.select(
+        *PAIR,
+        F.col("n").cast("int").alias("demand_days"),
+        (span / F.col("n")).cast("double").alias("adi"),
+        (var_num.cast("double") / (F.col("s").cast("double") ** 2)).alias("cv2"),
+        F.when(short_adi & low_cv, "smooth")
+        .when(~short_adi & low_cv, "intermittent")
+        .when(short_adi & ~low_cv, "erratic")
+        .otherwise("lumpy").alias("demand_class"),
     )
+    return out
 
 
 def demand_spike_flags(spark: SparkSession, folder: str) -> DataFrame:

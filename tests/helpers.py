@@ -51,9 +51,14 @@ def rows_equal(actual, expected, rel=1e-9, digits=6):
     if len(left_a) != len(left_e):
         return False, f"row counts differ: {sum(a.values())} vs {sum(e.values())}; extra {left_a[:3]} missing {left_e[:3]}"
 
+    # Rounding to ``digits`` moves each side by at most half a unit of the
+    # last digit, so two rounded values of nearly equal floats differ by at
+    # most one unit there.
+    unit = 10.0 ** -digits
+
     def close(x, y):
         if isinstance(x, float) and isinstance(y, float):
-            return math.isclose(x, y, rel_tol=rel, abs_tol=1e-6)
+            return math.isclose(x, y, rel_tol=rel, abs_tol=unit * 1.01)
         return x == y
 
     def key(r):
