@@ -14,6 +14,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# Characters of the texts that number their words together.
+BLOCK_CHARS = 12_000_000
 # Pieces put together at once when a block's ids are laid out.
 LAYOUT_PIECES = 500_000
 
@@ -49,6 +52,13 @@ def pieces(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
+def _blocks(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """``batch`` in parts of about ``BLOCK_CHARS`` characters, of one row at least."""
+    before = batch["text"].str.len().fillna(0).cumsum().shift(fill_value=0)
+    for _, rows in batch.groupby((before // BLOCK_CHARS).astype("int64")):
+        yield rows
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Compressed 32-bit numbers; their high bytes are stored together, as most are zero."""
     return zstandard.compress(np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
@@ -81,67 +91,71 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # The same rows get the same block when a lost task runs again.
-        for block, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
+        first = (TaskContext.get().partitionId() + 1) << 32
+        for block, rows in enumerate((part for batch in batches for part in _blocks(batch)), first):
             number: dict[str, int] = defaultdict()
             number.default_factory = number.__len__
-            codes, lengths = [], []
-            for text in batch["text"]:
-                found = pieces(text) if text else []
-                lengths.append(len(found))
-                codes.append(np.fromiter(map(number.__getitem__, found), np.uint32, len(found)))
+            found = [pieces(text) if text else [] for text in rows["text"]]
+            codes = [np.fromiter(map(number.__getitem__, own), np.uint32, len(own)) for own in found]
             words = list(number)
-            bucket = np.fromiter((zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in words), np.uint32, len(words)) % n_buckets
+            bucket = np.fromiter((zlib.crc32(w.encode()) for w in words), np.uint32, len(words)) % n_buckets
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(n_buckets + 1))
             parts = [(b, order[i:j]) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
+            own_words = [[words[k] for k in own] for _, own in parts]
             yield pd.DataFrame({
-                "bucket": [b for b, _ in parts] + [block % n_buckets],
+                "key": [b for b, _ in parts] + [block],
                 "block": block,
-                "words": [[words[k] for k in own] for _, own in parts] + [None],
-                "slots": [_pack(np.diff(own, prepend=0)) for _, own in parts] + [_pack(np.concatenate(codes))],
-                "lengths": [None] * len(parts) + [_pack(np.array(lengths))],
-                "ids": [None] * len(parts) + [list(batch["id"])],
+                "numbers": [_pack(np.diff(own, prepend=0)) for _, own in parts] + [_pack(np.concatenate(codes))],
+                "lengths": [_pack(np.fromiter(map(len, own), np.uint32)) for own in own_words] + [_pack(np.fromiter(map(len, found), np.uint32))],
+                "words": [zstandard.compress("".join(own).encode()) for own in own_words] + [None],
+                "ids": [None] * len(parts) + [list(rows["id"])],
             })
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=vocabulary.value, special_tokens={})
-        once = lru_cache(1 << 20)(coder.encode_ordinary)
+        once = lru_cache(1 << 18)(coder.encode_ordinary)
         for batch in batches:
-            for i, words in enumerate(batch["words"]):
-                if words is not None:
-                    tokens = [once(w) for w in words]
-                    batch.at[i, "words"] = None
-                    batch.at[i, "lengths"] = _pack(np.fromiter(map(len, tokens), np.uint32, len(tokens)))
-                    batch.at[i, "tokens"] = _pack(np.array([t for own in tokens for t in own], np.uint32))
-            yield batch.reindex(columns=["block", "slots", "lengths", "tokens", "ids"])
-
-    def assembled(rows: pd.DataFrame) -> pd.DataFrame:
-        texts = rows["ids"].notna()
-        parts = [(np.cumsum(_unpack(s), dtype=np.int64), _unpack(n), _unpack(t)) for s, n, t in rows.loc[~texts, ["slots", "lengths", "tokens"]].itertuples(index=False)]
-        size = sum(len(slots) for slots, _, _ in parts)
-        starts, counts, before = np.zeros(size, np.int64), np.zeros(size, np.int64), 0
-        for slots, n, tokens in parts:
-            counts[slots] = n
-            starts[slots] = before + np.cumsum(n, dtype=np.int64) - n
-            before += len(tokens)
-        tokens = np.concatenate([t for _, _, t in parts] or [np.zeros(0, np.uint32)])
-        own = rows[texts].iloc[0]
-        codes, ends = _unpack(own["slots"]), np.cumsum(_unpack(own["lengths"]), dtype=np.int64)
+            for row in batch[batch["words"].notna()].itertuples():
+                text, ends = zstandard.decompress(row.words).decode(), np.cumsum(_unpack(row.lengths)).tolist()
+                tokens = [once(text[i:j]) for i, j in zip([0, *ends], ends)]
+                yield pd.DataFrame({
+                    "key": [row.block], "numbers": [row.numbers],
+                    "counts": [_pack(np.fromiter(map(len, tokens), np.uint32))],
+                    "tokens": [_pack(np.fromiter(chain.from_iterable(tokens), np.uint32))],
+                })
+
+    def assembled(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        if not texts["ids"].notna().any():  # words on their way to be encoded
+            return pd.DataFrame({"id": [], "token_ids": []})
+        own = texts.iloc[0]
+        codes, ends = _unpack(own["numbers"]), np.cumsum(_unpack(own["lengths"]), dtype=np.int64)
+        size = int(codes.max()) + 1 if len(codes) else 0
+        starts, counts, tokens, before = np.zeros(size, np.int64), np.zeros(size, np.int64), [np.zeros(0, np.uint32)], 0
+        for row in words.itertuples():
+            at, n = np.cumsum(_unpack(row.numbers), dtype=np.int64), _unpack(row.counts)
+            counts[at], starts[at] = n, before + np.cumsum(n, dtype=np.int64) - n
+            tokens.append(_unpack(row.tokens))
+            before += len(tokens[-1])
+        tokens = np.concatenate(tokens)
         out, first = [], 0
         while first < len(ends):
             begin = ends[first - 1] if first else 0
             last = max(first + 1, int(np.searchsorted(ends, begin + LAYOUT_PIECES, side="right")))
-            ids = _lay_out(codes[begin : ends[last - 1]], starts, counts, tokens)
-            to = np.concatenate([[0], np.cumsum(counts[codes[begin : ends[last - 1]]])])[ends[first:last] - begin]
+            part = codes[begin : ends[last - 1]]
+            ids = _lay_out(part, starts, counts, tokens)
+            to = np.concatenate([[0], np.cumsum(counts[part])])[ends[first:last] - begin]
             out += [ids[i:j].tobytes() for i, j in zip([0, *to[:-1]], to)]
             first = last
         return pd.DataFrame({"id": list(own["ids"]), "token_ids": out})
 
+    # One exchange takes the words to their buckets and the texts' numbers to their block, where the ids join them.
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     moved = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        cut, f"bucket int, block long, words array<string>, slots binary, lengths binary, ids array<{id_type}>")
-    back = moved.repartition("bucket").mapInPandas(
-        encoded, f"block long, slots binary, lengths binary, tokens binary, ids array<{id_type}>")
-    return back.groupBy("block").applyInPandas(assembled, f"id {id_type}, token_ids binary").withColumnRenamed("id", id_col)
+        cut, f"key long, block long, numbers binary, lengths binary, words binary, ids array<{id_type}>").repartition(n_parts, "key")
+    back = moved.mapInPandas(encoded, "key long, numbers binary, counts binary, tokens binary")
+    put_together = moved.groupBy("key").cogroup(back.groupBy("key")).applyInPandas(assembled, f"id {id_type}, token_ids binary")
+    return put_together.withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids") -> DataFrame:
