@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import byte_bpe, language, simhash
+from shelfwise.llm import byte_bpe, decontamination, language, personal_data, simhash
 from shelfwise.llm.stored import stored
 
 
@@ -20,7 +20,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of every group of near-duplicates, the document with the smallest id."""
     groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without a passage of ``benchmark``."""
+    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
+def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Every document, with personal data replaced by its kind."""
+    return personal_data.redact(docs, personal_data.fit(docs)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,6 +42,8 @@ def to_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 STAGES = [
     ("language_id", keep_known_languages),
     ("simhash_near_dedup", keep_one_of_near_duplicates),
+    ("benchmark_decontamination", drop_benchmark_leaks),
+    ("personal_data", redact_personal_data),
     ("byte_bpe", to_token_ids),
 ]
 
