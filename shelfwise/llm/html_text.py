@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # A class of tokens belongs to the template if it is on this share of a host's pages, and on so many.
 TEMPLATE_SHARE = 0.5
 TEMPLATE_PAGES = 5
+# Tasks that a single host's pages can spread over.
+HOST_PARTS = 64
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe|title)\b.*?(?:</\1\s*>|\Z)"
@@ -139,8 +141,11 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             texts = [main_text(page, set(t) if t is not None else set()) for page, t in zip(batch["html"], batch["template"])]
             yield pd.DataFrame({id_col: batch["id"], url_col: batch["url"], "text": texts})
 
+    # A host's pages are dealt over several keys, and its template is copied to each.
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("id", "url"), F.lit(HOST_PARTS)).cast("int"))
+    copies = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
     schema = f"{id_col} {pages.schema[id_col].dataType.simpleString()}, {url_col} string, text string"
-    return rows.join(templates, "host", "left").select("id", "url", "html", "template").mapInPandas(extracted, schema)
+    return dealt.join(copies, ["host", "part"], "left").select("id", "url", "html", "template").mapInPandas(extracted, schema)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
