@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 import zstandard
@@ -30,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Characters of the texts that number their words together.
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 8_000_000
 # Pieces put together at once when a block's ids are laid out.
 LAYOUT_PIECES = 500_000
 
@@ -95,8 +96,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
         for block, rows in enumerate((part for batch in batches for part in _blocks(batch)), first):
             number: dict[str, int] = defaultdict()
             number.default_factory = number.__len__
-            found = [pieces(text) if text else [] for text in rows["text"]]
-            codes = [np.fromiter(map(number.__getitem__, own), np.uint32, len(own)) for own in found]
+            codes = [np.fromiter(map(number.__getitem__, pieces(text) if text else ()), np.uint32) for text in rows["text"]]
             words = list(number)
             bucket = np.fromiter((zlib.crc32(w.encode()) for w in words), np.uint32, len(words)) % n_buckets
             order = np.argsort(bucket, kind="stable")
@@ -107,14 +107,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                 "key": [b for b, _ in parts] + [block],
                 "block": block,
                 "numbers": [_pack(np.diff(own, prepend=0)) for _, own in parts] + [_pack(np.concatenate(codes))],
-                "lengths": [_pack(np.fromiter(map(len, own), np.uint32)) for own in own_words] + [_pack(np.fromiter(map(len, found), np.uint32))],
+                "lengths": [_pack(np.fromiter(map(len, own), np.uint32)) for own in own_words] + [_pack(np.fromiter(map(len, codes), np.uint32))],
                 "words": [zstandard.compress("".join(own).encode()) for own in own_words] + [None],
                 "ids": [None] * len(parts) + [list(rows["id"])],
             })
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=vocabulary.value, special_tokens={})
-        once = lru_cache(1 << 18)(coder.encode_ordinary)
+        once = lru_cache(1 << 16)(coder.encode_ordinary)
         for batch in batches:
             for row in batch[batch["words"].notna()].itertuples():
                 text, ends = zstandard.decompress(row.words).decode(), np.cumsum(_unpack(row.lengths)).tolist()
@@ -165,10 +165,10 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_id
     """
     table = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
 
-    @F.pandas_udf("binary")
-    def joined(ids: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def joined(ids: pa.Array) -> pa.Array:
         of = table.value.__getitem__
-        return ids.map(lambda x: b"".join(map(of, np.frombuffer(x, "<u4").tolist())), na_action="ignore")
+        return pa.array((b"".join(map(of, np.frombuffer(x.as_buffer(), "<u4").tolist())) if x.is_valid else None for x in ids), pa.binary())
 
     return encoded.withColumn("decoded", joined(ids_col))
 
