@@ -21,7 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     seen = None
     while seen != (seen := _summary(now)):
         now = stored(_small_star(_large_star(now)), "links")
-    return now.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
 
 
 def _facing_down(links: DataFrame) -> DataFrame:

@@ -103,7 +103,8 @@ def page_templates(pages: DataFrame, share: float = TEMPLATE_SHARE, min_pages: i
                 found = Counter([0])  # stands for the page itself
                 for place, path, block in text_blocks(text):
                     if place == "page":
-                        found.update((_token(path), _token(path, block)))
+                        found[_token(path)] = 1
+                        found[_token(path, block)] += 1
                 rows += [(host, page, token, n) for token, n in found.items()]
             yield pd.DataFrame(rows, columns=["host", "page", "token", "n"])
 
