@@ -173,6 +173,8 @@ def kmeans_profiles(profiles: DataFrame, k: int = 8, seed: int = 7, max_rounds:
         if moved < 1e-12 and len(means) == k:
             break
         centers = new
+    else:
+        raise RuntimeError(f"clusters still change after {max_rounds} rounds")
     return assigned.select("store_id", "item_id", "cluster")
 
 

@@ -76,7 +76,7 @@ class SalesReportJob:
         stores = top_stores_report(daily, calendar, prices, self.n_days, self.n_stores)
         items = top_items_report(daily, self.n_days, self.n_items)
         overwrite_csv_with_header(
-            stores, self.path(STORES_REPORT), sort_by=["store_rank", "store_id"]
+            stores, self.path(STORES_REPORT), sort_by=["store_id", "store_rank"]
         )
         overwrite_csv_with_header(
             items, self.path(ITEMS_REPORT), sort_by=["store_id", "item_rank", "item_id"]
@@ -150,10 +150,3 @@ def typed_input_load(spark: SparkSession, folder: str) -> DataFrame:
         result = result.unionByName(r)
     return result
 
-
-def require_day(calendar: DataFrame, n: int) -> int:
-    """Week of day ``n``; raises naming ``d_n`` when the calendar lacks it."""
-    try:
-        return cutoff_week(calendar_day_week(calendar), n)
-    except ValueError as err:
-        raise ValueError(f"{err} (needed: {day_label(n)})") from None

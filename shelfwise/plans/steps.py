@@ -27,9 +27,6 @@ from shelfwise.sources.csv import overwrite_csv_with_header, read_csv_with_heade
 from shelfwise.sources.tables import RetailTables
 from shelfwise.sources.workspace import work_dir
 
-# Wide outputs keep a week of days so they stay readable.
-NARROW_DAYS = 7
-
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Write the price table as CSV with a header and read it back with inferred types."""
@@ -50,15 +47,15 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """The wide history without its descriptive columns and days after the first week."""
+    """The wide history without its descriptive columns and days after the first 100."""
     du = RetailTables(spark, folder).daily_units
-    later = [c for c in du.columns if c.startswith("d_") and int(c[2:]) > NARROW_DAYS]
+    later = [c for c in du.columns if c.startswith("d_") and int(c[2:]) > N_DAYS]
     return drop_columns_op(du, ["id", "dept_id", "cat_id", "state_id", "no_such_column", *later])
 
 
 def first_n_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Item, store and the first week of day columns."""
-    return first_n_days_op(RetailTables(spark, folder).daily_units, NARROW_DAYS)
+    """Item, store and the first 100 day columns."""
+    return first_n_days_op(RetailTables(spark, folder).daily_units, N_DAYS)
 
 
 def calendar_day_week(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,13 +68,12 @@ def weekly_prices(spark: SparkSession, folder: str) -> DataFrame:
     return weekly_prices_op(RetailTables(spark, folder).prices)
 
 
-def _positive_lines(t: RetailTables, n_days: int = N_DAYS) -> DataFrame:
-    narrow = first_n_days_op(t.daily_units, n_days)
-    return positive_sales_op(unpivot_days(narrow, ["item_id", "store_id"], 1, n_days))
+def _positive_lines(t: RetailTables) -> DataFrame:
+    return positive_sales_op(unpivot_days(t.daily_units, ["item_id", "store_id"]))
 
 
 def positive_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily sales of the first 100 days with units above zero."""
+    """Daily sales of the whole history with units above zero."""
     return _positive_lines(RetailTables(spark, folder))
 
 
@@ -89,30 +85,30 @@ def until_week(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_week(spark: SparkSession, folder: str) -> DataFrame:
-    """Positive sales of the first 100 days with their calendar week."""
+    """Positive sales of the whole history with their calendar week."""
     t = RetailTables(spark, folder)
     return attach_week_op(_positive_lines(t), calendar_day_week_op(t.calendar))
 
 
 def attach_price(spark: SparkSession, folder: str) -> DataFrame:
-    """Positive sales of the first 100 days with week and every matching price."""
+    """Positive sales of the whole history with week and every matching price."""
     t = RetailTables(spark, folder)
     with_week = attach_week_op(_positive_lines(t), calendar_day_week_op(t.calendar))
     return attach_price_op(with_week, weekly_prices_op(t.prices))
 
 
 def line_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Priced sales of the first 100 days with units times price."""
+    """Priced sales of the whole history with units times price."""
     return line_revenue_op(attach_price(spark, folder))
 
 
 def store_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue per store over the first 100 days, summed as doubles."""
+    """Revenue per store over the whole history, summed as doubles."""
     return store_revenue_op(line_revenue(spark, folder))
 
 
 def top_n_global(spark: SparkSession, folder: str) -> DataFrame:
-    """Stores ranked by their summed line revenue over the first 100 days; top 5 with ties."""
+    """Stores ranked by their summed line revenue over the whole history; top 5 with ties."""
     ranked = top_n(store_revenue(spark, folder), "store_revenue", N_STORES, rank="store_rank")
     return ranked.select("store_id", "store_revenue", F.col("store_rank").cast("int").alias("store_rank"))
 
@@ -122,27 +118,27 @@ def top_n_per_group(spark: SparkSession, folder: str) -> DataFrame:
     return top_items_report(RetailTables(spark, folder).daily_units)
 
 
-_LINES_100 = """
+_LINES = """
 WITH lines AS (
   SELECT item_id, store_id, d AS day, unit_sales
-  FROM (SELECT item_id, store_id, COLUMNS('^d_([1-9]|[1-9][0-9]|100)$') FROM daily_units)
+  FROM (SELECT item_id, store_id, COLUMNS('^d_[0-9]+$') FROM daily_units)
        UNPIVOT INCLUDE NULLS (unit_sales FOR d IN (COLUMNS('^d_')))
   WHERE unit_sales > 0
 )
 """
 
 # DuckDB statements of the steps over the same tables.
-POSITIVE_SALES_SQL = _LINES_100 + "SELECT * FROM lines"
+POSITIVE_SALES_SQL = _LINES + "SELECT * FROM lines"
 CALENDAR_DAY_WEEK_SQL = "SELECT wm_yr_wk AS week, d AS day FROM trade_calendar"
 WEEKLY_PRICES_SQL = "SELECT store_id, item_id, wm_yr_wk AS week, sell_price FROM sell_prices"
 UNTIL_WEEK_SQL = WEEKLY_PRICES_SQL + " WHERE wm_yr_wk <= (SELECT max(wm_yr_wk) FROM trade_calendar WHERE d = 'd_100')"
-FIRST_N_DAYS_SQL = "SELECT item_id, store_id, d_1, d_2, d_3, d_4, d_5, d_6, d_7 FROM daily_units"
+FIRST_N_DAYS_SQL = "SELECT item_id, store_id, COLUMNS('^d_([1-9]|[1-9][0-9]|100)$') FROM daily_units"
 DROP_COLUMNS_SQL = FIRST_N_DAYS_SQL
-ATTACH_WEEK_SQL = _LINES_100 + """
+ATTACH_WEEK_SQL = _LINES + """
 SELECT l.day, l.item_id, l.store_id, l.unit_sales, c.wm_yr_wk AS week
 FROM lines l LEFT JOIN trade_calendar c ON c.d = l.day
 """
-ATTACH_PRICE_SQL = _LINES_100 + """
+ATTACH_PRICE_SQL = _LINES + """
 SELECT l.store_id, l.item_id, c.wm_yr_wk AS week, l.day, l.unit_sales, p.sell_price
 FROM lines l LEFT JOIN trade_calendar c ON c.d = l.day
 LEFT JOIN sell_prices p ON p.store_id = l.store_id AND p.item_id = l.item_id AND p.wm_yr_wk = c.wm_yr_wk

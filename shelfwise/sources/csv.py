@@ -46,4 +46,5 @@ def overwrite_csv_with_header(df: DataFrame, path: str, sort_by: list[str] | Non
     one = df.repartition(1)
     if sort_by:
         one = one.sortWithinPartitions(*sort_by)
-    one.write.csv(path, mode="overwrite", header=True)
+    # Text keeps its outer spaces.
+    one.write.csv(path, mode="overwrite", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

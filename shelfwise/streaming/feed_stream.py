@@ -289,27 +289,31 @@ def stream_hourly_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def stream_watermarked_day_totals(spark: SparkSession, folder: str, lateness_hours: int = 48) -> DataFrame:
     """Store-day totals that close ``lateness_hours`` after the day ends.
 
-    A record arriving after its day closed is dropped.  Redeliveries of a
-    record id count once.  The watermark follows the close time of the
-    latest day seen, so each store-day is emitted once, in append mode,
-    after the stream has moved past its close, and its state is freed.
+    A record received after its day closed is dropped.  Of several records of
+    an item on a day, the latest received in time counts, so a correction
+    replaces the value before it; ``records`` is the number of items.  The
+    watermark trails the latest day's end by the same bound, so each store-day
+    is emitted once, in append mode, and its state is freed.
     """
     base = folder.rstrip("/")
     job = _job(spark, folder, "stream_watermarked_day_totals")
     calendar = spark.read.parquet(f"{base}/{CALENDAR}.parquet").select("d", "date")
     stream = feed_source(spark, job.feed_path)
-    close = (F.date_add(F.col("date"), 1).cast("timestamp_ntz") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
+    day_end = F.date_add(F.col("date"), 1).cast("timestamp_ntz")
+    bound = F.expr(f"INTERVAL {lateness_hours} HOURS")
     timed = (
         stream.join(F.broadcast(calendar), on="d", how="inner")
-        .where(F.col("received_at") <= close)
+        .where(F.col("received_at") <= day_end + bound)
         # Watermarks need a session-zone timestamp; the output converts back.
-        .withColumn("closes_at", close.cast("timestamp"))
+        .withColumn("day_end", day_end.cast("timestamp"))
         .withColumn("store_id", normalise_store(F.col("store_id")))
-        .withWatermark("closes_at", "0 seconds")
-        .dropDuplicatesWithinWatermark(["record_id"])
+        .withWatermark("day_end", f"{lateness_hours} hours")
     )
-    totals = timed.groupBy("store_id", "d", "closes_at").agg(
-        F.count(F.lit(1)).alias("records"), F.sum("unit_sales").alias("units")
+    current = timed.groupBy("store_id", "item_id", "d", "day_end").agg(
+        F.max(F.struct("received_at", "record_id", "unit_sales")).alias("latest")
+    )
+    totals = current.groupBy("store_id", "d", "day_end").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("latest.unit_sales").alias("units")
     )
     target = job.path("day_totals")
     _run(
@@ -319,7 +323,7 @@ def stream_watermarked_day_totals(spark: SparkSession, folder: str, lateness_hou
         .trigger(availableNow=True).start()
     )
     return spark.read.parquet(target).select(
-        "store_id", "d", F.col("closes_at").cast("timestamp_ntz").alias("closes_at"), F.col("records").cast("bigint").alias("records"),
+        "store_id", "d", (F.col("day_end").cast("timestamp_ntz") + bound).alias("closes_at"), F.col("records").cast("bigint").alias("records"),
         F.col("units").cast("bigint").alias("units"),
     )
 

@@ -98,3 +98,13 @@ def test_missing_day_fails_before_writing(spark, tmp_path):
     with pytest.raises(ValueError, match="d_3"):
         SalesReportJob(spark, inputs, out, fmt="csv", n_days=3).run()
     assert not os.path.exists(out)
+
+
+def test_store_file_is_sorted_by_store_not_by_rank(spark, tmp_path):
+    inputs = write_inputs(str(tmp_path))
+    with open(inputs["sell_prices"], "a") as fh:
+        fh.write("S4,A,11101,50.0\n")  # the last store by name now earns the most
+    out = str(tmp_path / "out")
+    SalesReportJob(spark, inputs, out, fmt="csv", n_days=3).run()
+    stores = read_report(os.path.join(out, STORES_REPORT))[1:]
+    assert [r[0] for r in stores] == ["S1", "S2", "S3", "S4"] and stores[-1][2] == "1"

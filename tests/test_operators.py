@@ -14,11 +14,13 @@ def rows(df, *cols):
     return sorted(tuple(r) for r in df.select(*cols).collect()) if cols else sorted(tuple(r) for r in df.collect())
 
 
-def test_unpivot_two_rows_two_days(spark):
-    wide = spark.createDataFrame([("A", "S1", 1, 2), ("B", "S1", 3, None)], "item_id string, store_id string, d_1 int, d_2 int")
+def test_unpivot_keeps_repeated_rows_returns_and_nulls(spark):
+    rope = ("ROPE_7", "NE_4", -6, None, 0)
+    wide = spark.createDataFrame([rope, rope], "item_id string, store_id string, d_1 int, d_2 int, d_3 int")
     long = unpivot_days(wide)
     assert long.columns == ["item_id", "store_id", "day", "unit_sales"]
-    assert rows(long) == [("A", "S1", "d_1", 1), ("A", "S1", "d_2", 2), ("B", "S1", "d_1", 3), ("B", "S1", "d_2", None)]
+    seen = [(r.day, r.unit_sales) for r in long.collect()]
+    assert sorted(seen, key=str) == sorted(2 * [("d_1", -6), ("d_2", None), ("d_3", 0)], key=str)
 
 
 def test_unpivot_keeps_every_day_in_number_order(spark):
@@ -47,16 +49,16 @@ def test_positive_sales_drops_zero_negative_and_null(spark):
     assert rows(positive_sales(df)) == [(2,), (4,)]
 
 
-def test_calendar_and_cutoff(spark):
-    cal = spark.createDataFrame([(11101, "d_1", "x"), (11102, "d_2", "y"), (11103, "d_3", "z")], "wm_yr_wk int, d string, foo string")
-    dw = calendar_day_week(cal)
-    assert dw.columns == ["week", "day"]
-    assert cutoff_week(dw, 2) == 11102
-    with pytest.raises(ValueError, match="d_9"):
-        cutoff_week(dw, 9)
-    with pytest.raises(ValueError):
-        cutoff_week(dw, 0)
-    assert rows(until_week(dw, 11102), "week") == [(11101,), (11102,)]
+def test_cutoff_follows_the_day_number_and_keeps_its_whole_week(spark):
+    # d_10 sorts before d_9 as text; d_8 to d_10 share a week.
+    days = [(11552 if i < 8 else 11601, f"d_{i}") for i in range(10, 6, -1)]
+    weeks = calendar_day_week(spark.createDataFrame(days, "wm_yr_wk int, d string"))
+    assert weeks.columns == ["week", "day"]
+    assert (cutoff_week(weeks, 7), cutoff_week(weeks, 10)) == (11552, 11601)
+    assert until_week(weeks, 11552).count() == 1 and until_week(weeks, 11601).count() == 4
+    for unknown in (0, 11):
+        with pytest.raises(ValueError):
+            cutoff_week(weeks, unknown)
 
 
 def test_cutoff_takes_largest_of_repeated_day(spark):
@@ -64,24 +66,23 @@ def test_cutoff_takes_largest_of_repeated_day(spark):
     assert cutoff_week(cal, 1) == 11105
 
 
-def test_attach_week_many_to_one_and_unmatched(spark):
-    sales = spark.createDataFrame([("A", "S", "d_7", 1), ("A", "S", "d_8", 2), ("A", "S", "d_99", 3)],
-                                  "item_id string, store_id string, day string, unit_sales int")
-    cal = spark.createDataFrame([(1, "d_7"), (1, "d_8"), (2, "d_9")], "week int, day string")
-    out = attach_week(sales, cal)
-    assert out.columns[0] == "day"
-    assert rows(out, "day", "week") == [("d_7", 1), ("d_8", 1), ("d_99", None)]
+def test_attach_week_keeps_copies_and_days_without_a_week(spark):
+    lines = [("d_1900", "LAMP", "UT_2", 12)] * 2 + [(None, "LAMP", "UT_2", 5), ("d_1", "SOAP", "UT_2", 1)]
+    sales = spark.createDataFrame(lines, "day string, item_id string, store_id string, unit_sales int")
+    weeks = spark.createDataFrame([(12110, "d_1900"), (12110, "d_1901")], "week int, day string")
+    found = attach_week(sales, weeks).groupBy("week").sum("unit_sales").collect()
+    assert {tuple(r) for r in found} == {(12110, 24), (None, 6)}
 
 
-def test_attach_price_and_revenue(spark):
-    sales = spark.createDataFrame([("d_1", "A", "S", 3, 1), ("d_2", "B", "S", 4, 1), ("d_3", "C", "S", 5, 1)],
-                                  "day string, item_id string, store_id string, unit_sales int, week int")
-    prices = spark.createDataFrame([("S", "A", 1, 1.5), ("S", "B", 1, 3.5), ("S", "B", 1, 3.5)],
+def test_every_price_of_a_week_counts_and_missing_ones_leave_null(spark):
+    lines = [("d_40", "TEA", "CO_1", 10, 11606), ("d_41", "TEA", "CO_1", 2, 11607), ("d_40", "TEA", "CO_9", 7, 11606)]
+    sales = spark.createDataFrame(lines, "day string, item_id string, store_id string, unit_sales int, week int")
+    prices = spark.createDataFrame([("CO_1", "TEA", 11606, 0.25), ("CO_1", "TEA", 11606, 0.75), ("CO_1", "TEA", 11607, None)],
                                    "store_id string, item_id string, wm_yr_wk int, sell_price double")
     priced = line_revenue(attach_price(sales, weekly_prices(prices)))
-    # The repeated price key repeats the line; the unmatched line keeps a null price.
-    assert rows(priced, "item_id", "total_price") == [("A", 4.5), ("B", 14.0), ("B", 14.0), ("C", None)]
-    assert rows(store_revenue(priced)) == [("S", 32.5)]
+    assert sorted((r.store_id, r.week, r.total_price or 0) for r in priced.collect()) == [
+        ("CO_1", 11606, 2.5), ("CO_1", 11606, 7.5), ("CO_1", 11607, 0), ("CO_9", 11606, 0)]
+    assert {tuple(r) for r in store_revenue(priced).collect()} == {("CO_1", 10.0), ("CO_9", None)}
 
 
 def test_top_n_keeps_ties_and_puts_nulls_last(spark):
@@ -93,19 +94,19 @@ def test_top_n_keeps_ties_and_puts_nulls_last(spark):
     assert ("d", 5) in rows(top_n(df, "m", 5, rank="r"), "k", "r")
 
 
-def test_top_n_per_group(spark):
-    df = spark.createDataFrame([("S1", "a", 10), ("S1", "b", 20), ("S1", "c", 30), ("S2", "a", 90), ("S2", "b", 80), ("S2", "c", 70)],
-                               "store_id string, item_id string, t int")
+def test_groups_are_ranked_apart_with_ties_past_n(spark):
+    totals = [("NM_1", f"tied{i}", 4) for i in range(3)] + [("NM_1", "first", 6), ("NM_1", "last", -9), ("NM_2", "only", 0)]
+    df = spark.createDataFrame(totals, "store_id string, item_id string, t int")
     out = top_n(df, "t", 2, rank="r", groups=["store_id"])
-    assert rows(out, "store_id", "t") == [("S1", 20), ("S1", 30), ("S2", 80), ("S2", 90)]
+    assert rows(out, "item_id", "r") == [("first", 1), ("only", 1), ("tied0", 2), ("tied1", 2), ("tied2", 2)]
 
 
-def test_row_totals_net_returns_and_propagate_nulls(spark):
-    wide = spark.createDataFrame([("A", "S", 5, 4, 1), ("B", "S", 3, -2, 9), ("C", "S", None, 1, 1)],
+def test_row_totals_stop_at_n_and_do_not_overflow(spark):
+    big = 2_000_000_000
+    wide = spark.createDataFrame([("much", "AZ_1", big, big, -1), ("back", "AZ_1", -8, 3, 99), ("gap", "AZ_1", 6, None, 2)],
                                  "item_id string, store_id string, d_1 int, d_2 int, d_3 int")
-    out = row_unit_totals(wide, 2)
-    assert dict(out.select("item_id", "sum_n_days_item_sales").collect()) == {"A": 9, "B": 1, "C": None}
-    assert dict(out.dtypes)["sum_n_days_item_sales"] == "bigint"
+    totals = {r.item_id: r.sum_n_days_item_sales for r in row_unit_totals(wide, 2).collect()}
+    assert totals == {"much": 2 * big, "back": -5, "gap": None}
 
 
 def test_csv_sink_overwrites_and_reads_by_name(spark, tmp_path):
