@@ -27,7 +27,7 @@ _NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q",
           "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 # Elements without an end tag.
-VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+VOID = {"area", "base", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that end an open one of the same name.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 # Elements, and words in class, id or role, of what surrounds an article or is put into it.
@@ -50,7 +50,9 @@ def text_blocks(page: str) -> Iterator[tuple[str, str, str]]:
         if not m[3]:
             continue
         name = m[3].lower()
-        if name not in INLINE:
+        if name == "br":
+            parts.append(" ")
+        elif name not in INLINE:
             if parts:
                 if text := " ".join(html.unescape("".join(parts)).split()):
                     yield open_[-1][2], open_[-1][1], text
