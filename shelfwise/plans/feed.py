@@ -170,7 +170,8 @@ def feed_lateness_report(spark: SparkSession, folder: str) -> DataFrame:
     cal = F.broadcast(t.calendar.select("d", "date"))
     day_end = F.date_add(F.col("date"), 1).cast("timestamp_ntz")
     hours = (F.unix_timestamp(F.col("received_at")) - F.unix_timestamp(day_end)) / 3600.0
-    late = rec.join(cal, on="d", how="inner").select("d", hours.alias("lateness"))
+    # A day that the calendar lacks is listed too, without a lateness.
+    late = rec.join(cal, on="d", how="left").select("d", hours.alias("lateness"))
     return late.groupBy("d").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("lateness") > 24).alias("late_records"),
