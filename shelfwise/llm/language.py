@@ -8,7 +8,6 @@ sample contains; the language whose sample needs the fewest bits for them wins.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
