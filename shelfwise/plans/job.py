@@ -16,7 +16,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.days import day_label
 from shelfwise.operators.calendar import calendar_day_week, cutoff_week
 from shelfwise.plans.reports import N_DAYS, N_ITEMS, N_STORES, top_items_report, top_stores_report
 from shelfwise.sources.csv import overwrite_csv_with_header, read_typed
