@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.days import day_columns
 
 KEYS = ["item_id", "store_id"]
+PAIR = ["store_id", "item_id"]
 ATTRIBUTES = ["id", "item_id", "dept_id", "cat_id", "store_id", "state_id"]
 
 
@@ -81,20 +82,29 @@ def row_unit_totals(
     return df.select(*keys, folded.alias(total))
 
 
-def pair_daily_units(
-    df: DataFrame,
-    keys: Sequence[str] = ("store_id", "item_id"),
-    first: int = 1,
-    last: int | None = None,
-    value: str = "units",
+def daily_units_by(
+    df: DataFrame, keys: Sequence[str], first: int = 1, last: int | None = None, value: str = "units"
 ) -> DataFrame:
-    """Units per key and day number, summed over all rows of the key.
+    """Units per group of many rows (a store, a state) and day number.
 
     Copies of a row count again.  Nulls are skipped; the sum is null only
     when every value of the day is null.  Every key gets every day, zeros
-    included, so the result is a complete daily series.  The sum is
-    partially aggregated before the shuffle, so a key with many copies does
-    not land whole in one task.
+    included.  The sum is partially aggregated before the shuffle, so a
+    large store does not land whole in one task.
     """
     long = unpivot_days(df, keys, first, last, value=value, label=None, number="day_no")
     return long.groupBy(*keys, "day_no").agg(F.sum(value).alias(value))
+
+
+def pair_daily_units(df: DataFrame, first: int = 1, last: int | None = None, value: str = "units") -> DataFrame:
+    """Units per item, store and day number, with the rules of :func:`daily_units_by`.
+
+    An item has about one row in a store, so summing before a shuffle would
+    save nothing.  The rows are sent to their pair's partition instead, their
+    days packed in one array, and unpivoted there: sums, windows and series
+    per pair then need no further shuffle.
+    """
+    days = day_columns(df, first, last)
+    packed = df.select(*PAIR, F.array(*days).alias("days")).repartition(*PAIR)
+    long = packed.select(*PAIR, F.posexplode("days").alias("pos", value))
+    return long.groupBy(*PAIR, (F.col("pos") + F.lit(first)).cast("int").alias("day_no")).agg(F.sum(value).alias(value))

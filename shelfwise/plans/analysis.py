@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.days import day_columns
 from shelfwise.operators.calendar import day_calendar
-from shelfwise.operators.wide import pair_daily_units, unpivot_days
+from shelfwise.operators.wide import daily_units_by, unpivot_days
+from shelfwise.plans.quality import with_row_digest
 from shelfwise.sources.tables import RetailTables
+from shelfwise.sources.workspace import work_dir
 
 _MOMENTS = "a int, b int, n long, sx long, sy long, sxx long, syy long, sxy long"
 
@@ -60,7 +62,7 @@ def store_daily_correlation(spark: SparkSession, folder: str) -> DataFrame:
     per pair.  Only days on which both stores have a value count.
     """
     du = RetailTables(spark, folder).daily_units
-    daily = pair_daily_units(du, ["store_id"])
+    daily = daily_units_by(du, ["store_id"])
     stores = daily.select("store_id").distinct()
     index = stores.withColumn("idx", (F.row_number().over(Window.orderBy("store_id")) - 1).cast("int"))
     indexed = daily.join(F.broadcast(index), on="store_id", how="inner")
@@ -86,17 +88,20 @@ def store_daily_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conflicting_ids_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Ids issued on two or more distinct rows, and on how many days the rows differ."""
+    """Ids issued on two or more distinct rows, and on how many days the rows differ.
+
+    The conflicts are found on row digests and written first, so Spark knows
+    their size when it plans to fetch the full rows: a short list goes to the
+    history, and only the rows of those ids are ever shuffled at full width.
+    """
     du = RetailTables(spark, folder).daily_units
-    days = day_columns(du)
-    others = [c for c in du.columns if c not in set(days)]
-    distinct_rows = du.groupBy(*others, F.array(*[F.col(c) for c in days]).alias("days")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    per_id = distinct_rows.groupBy("id").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"))
-    conflicted = per_id.where(F.col("versions") >= 2)
-    # Only the distinct rows of conflicting ids are unpivoted.
-    rows = distinct_rows.join(conflicted.select("id"), on="id", how="left_semi")
+    versions = with_row_digest(du).groupBy("id", "digest").agg(F.count(F.lit(1)).alias("n"))
+    target = work_dir(spark, "conflicting_ids")
+    versions.groupBy("id").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions")).where(
+        F.col("versions") >= 2
+    ).write.parquet(target)
+    conflicted = spark.read.parquet(target)
+    rows = du.select("id", F.array(*day_columns(du)).alias("days")).join(conflicted.select("id"), on="id", how="left_semi")
     long = rows.select("id", F.posexplode("days").alias("pos", "v"))
     per_day = long.groupBy("id", "pos").agg(
         F.min("v").alias("lo"), F.max("v").alias("hi"),
@@ -181,8 +186,6 @@ def kmeans_profiles(profiles: DataFrame, k: int = 8, seed: int = 7, max_rounds:
 def kmeans_demand_profiles(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     """Eight clusters of item-store series by their weekday sales shape."""
     t = RetailTables(spark, folder)
-    from shelfwise.sources.workspace import work_dir
-
     work_dir(spark, "kmeans")
     return kmeans_profiles(weekday_profiles(t.daily_units, t.calendar), k)
 

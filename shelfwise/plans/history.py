@@ -13,7 +13,7 @@ from shelfwise.functions.days import day_columns
 from shelfwise.operators.calendar import day_calendar
 from shelfwise.operators.ranking import top_n
 from shelfwise.operators.series import PAIR, croston, first_positive, pair_series, smoothed_level, zero_runs
-from shelfwise.operators.wide import pair_daily_units, unpivot_days
+from shelfwise.operators.wide import daily_units_by, pair_daily_units, unpivot_days
 from shelfwise.sources.tables import STATES, RetailTables
 
 
@@ -23,7 +23,7 @@ def _last_day(daily_units: DataFrame) -> int:
 
 def store_daily_units(daily_units: DataFrame, calendar: DataFrame) -> DataFrame:
     """Net units per store and day with the day's label and date."""
-    per_day = pair_daily_units(daily_units, ["store_id"])
+    per_day = daily_units_by(daily_units, ["store_id"])
     cal = F.broadcast(day_calendar(calendar, "d", "date"))
     return per_day.join(cal, on="day_no", how="left").select("store_id", "d", "date", "units", "day_no")
 
@@ -57,7 +57,7 @@ def hierarchy_units(daily_units: DataFrame) -> DataFrame:
     The finest grouping (all five attributes and day) is aggregated once;
     the twelve levels re-aggregate it and share its exchange.
     """
-    base = pair_daily_units(daily_units, HIERARCHY_COLUMNS)
+    base = daily_units_by(daily_units, HIERARCHY_COLUMNS)
     parts = []
     for level, cols in HIERARCHY_LEVELS:
         agg = base.groupBy(*cols, "day_no").agg(F.sum("units").alias("units"))
@@ -152,7 +152,7 @@ def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
 def event_day_uplift(spark: SparkSession, folder: str) -> DataFrame:
     """Mean daily store units on calendar event days against other days."""
     t = RetailTables(spark, folder)
-    per_day = pair_daily_units(t.daily_units, ["store_id"]).where(F.col("units").isNotNull())
+    per_day = daily_units_by(t.daily_units, ["store_id"]).where(F.col("units").isNotNull())
     cal = F.broadcast(day_calendar(t.calendar, F.col("event_name_1").isNotNull().alias("event")))
     joined = per_day.join(cal, on="day_no", how="inner")
     stats = joined.groupBy("store_id").agg(
@@ -169,7 +169,7 @@ def snap_day_uplift(spark: SparkSession, folder: str) -> DataFrame:
     """Per state, mean daily units on its benefit-payment days against other days."""
     t = RetailTables(spark, folder)
     du = t.daily_units.where(F.col("state_id").isin(*STATES))
-    per_day = pair_daily_units(du, ["state_id"]).where(F.col("units").isNotNull())
+    per_day = daily_units_by(du, ["state_id"]).where(F.col("units").isNotNull())
     cal = F.broadcast(day_calendar(t.calendar, *[f"snap_{s}" for s in STATES]))
     joined = per_day.join(cal, on="day_no", how="inner")
     snap = F.coalesce(*[F.when(F.col("state_id") == s, F.col(f"snap_{s}")) for s in STATES]) == 1

@@ -26,7 +26,6 @@ from shelfwise.sources.tables import (
     DAILY_UNITS_KEYS,
     PRICE_COLUMNS,
     PRICES,
-    spread_narrow,
 )
 from shelfwise.sources.workspace import work_dir
 
@@ -60,7 +59,7 @@ class SalesReportJob:
                 self.spark, self.inputs[DAILY_UNITS], DAILY_UNITS_KEYS, day_type="int", fmt=self.fmt
             )
             self._loaded = {
-                DAILY_UNITS: spread_narrow(daily),
+                DAILY_UNITS: daily,
                 CALENDAR: read_typed(self.spark, self.inputs[CALENDAR], {
                     "wm_yr_wk": CALENDAR_COLUMNS["wm_yr_wk"], "d": CALENDAR_COLUMNS["d"]
                 }, fmt=self.fmt),

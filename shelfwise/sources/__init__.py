@@ -11,7 +11,6 @@ from shelfwise.sources.tables import (
     FEED,
     PRICES,
     RetailTables,
-    spread_narrow,
 )
 from shelfwise.sources.workspace import work_dir
 
@@ -24,6 +23,5 @@ __all__ = [
     "overwrite_csv_with_header",
     "read_csv_with_header",
     "read_typed",
-    "spread_narrow",
     "work_dir",
 ]

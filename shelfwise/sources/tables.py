@@ -70,20 +70,6 @@ FEED_COLUMNS = {
 STATES = ["AZ", "CO", "NM", "UT", "NE"]
 
 
-def spread_narrow(df: DataFrame) -> DataFrame:
-    """Spread a table over all task slots when it arrives in fewer pieces.
-
-    A file written as one row group is scanned by one task, and everything
-    fused onto that scan (unpivots, partial aggregates) would then run on
-    one core.  Large inputs already come in many splits and pass unchanged.
-    """
-    spark = df.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 @dataclass
 class RetailTables:
     """Lazy handles on the retail tables stored as Parquet in one folder."""
@@ -99,7 +85,7 @@ class RetailTables:
 
     @cached_property
     def daily_units(self) -> DataFrame:
-        return spread_narrow(self.read(DAILY_UNITS))
+        return self.read(DAILY_UNITS)
 
     @cached_property
     def calendar(self) -> DataFrame:
