@@ -9,6 +9,8 @@ Spark combines it map-side and a hot key never gathers in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,11 +48,11 @@ def current_records(feed: DataFrame, with_versions: bool = True) -> DataFrame:
     return cur.select(*cols)
 
 
-def latest_per_key(records: DataFrame) -> DataFrame:
-    """Reduce rows of ``(key, unit_sales, record_id, received_at)`` to the latest per key."""
+def latest_per_key(records: DataFrame, keys: Sequence[str] = FEED_KEY) -> DataFrame:
+    """Reduce rows of ``(keys, unit_sales, record_id, received_at)`` to the latest per key."""
     latest = F.max(F.struct("received_at", "record_id", "unit_sales")).alias("cur")
-    return records.groupBy(*FEED_KEY).agg(latest).select(
-        *FEED_KEY,
+    return records.groupBy(*keys).agg(latest).select(
+        *keys,
         F.col("cur.unit_sales").alias("unit_sales"),
         F.col("cur.record_id").alias("record_id"),
         F.col("cur.received_at").alias("received_at"),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +12,9 @@ from shelfwise.sources.tables import RetailTables
 from shelfwise.sources.workspace import work_dir
 
 
+RECORD_SCHEMA = "item_id string, store_id string, d string, unit_sales int, record_id bigint, received_at timestamp_ntz"
+
+
 def feed_current_records(spark: SparkSession, folder: str) -> DataFrame:
     """Current value of every item, store and day after redeliveries and corrections."""
     return current_records(RetailTables(spark, folder).feed)
@@ -22,99 +23,42 @@ def feed_current_records(spark: SparkSession, folder: str) -> DataFrame:
 class FeedMerger:
     """Upserts feed batches into a persistent daily table keyed by item, store and day.
 
-    The table lives under ``target`` as numbered versions; ``_commits``
-    records, for each version, the batches it applied.  Merging a batch
-    keeps the latest record per key (by received time, then record id), so
-    an older record never overwrites a newer one and re-applying a batch
-    changes nothing.  A stopped run resumes with the first batch that no
-    committed version lists.
+    A batch is the records of one ``source`` file.  Merging it adds one
+    partition, its latest record of every key, and then lists the batch as
+    merged; partitions of earlier batches are never touched.  Reading the
+    table picks the latest record of each key (by received time, then record
+    id), so an older record never replaces a newer one and merging a batch
+    again changes nothing.  A stopped run goes on with the batches not listed.
     """
 
     def __init__(self, spark: SparkSession, target: str):
+        self.records = f"{target.rstrip('/')}/records"
+        self.merged = f"{target.rstrip('/')}/merged_batches"
         self.spark = spark
-        self.target = target.rstrip("/")
-        self._jvm_fs = None
-
-    # -- commit log on the Hadoop file system of the target --------------
-    def _fs(self):
-        if self._jvm_fs is None:
-            jvm = self.spark.sparkContext._jvm
-            path = jvm.org.apache.hadoop.fs.Path(self.target)
-            self._jvm_fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return self._jvm_fs
-
-    def _path(self, p: str):
-        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p)
-
-    def _commits(self) -> list[dict]:
-        fs = self._fs()
-        log = self._path(f"{self.target}/_commits")
-        if not fs.exists(log):
-            return []
-        entries = []
-        for status in fs.listStatus(log):
-            name = status.getPath().getName()
-            if name.endswith(".json"):
-                stream = fs.open(status.getPath())
-                try:
-                    data = bytes(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
-                finally:
-                    stream.close()
-                entries.append(json.loads(data.decode("utf-8")))
-        return sorted(entries, key=lambda e: e["version"])
-
-    def _commit(self, version: int, batches: list[str]) -> None:
-        fs = self._fs()
-        final = self._path(f"{self.target}/_commits/{version:08d}.json")
-        tmp = self._path(f"{self.target}/_commits/.{version:08d}.json.tmp")
-        out = fs.create(tmp, True)
-        try:
-            out.write(bytearray(json.dumps({"version": version, "batches": batches}).encode("utf-8")))
-        finally:
-            out.close()
-        fs.rename(tmp, final)
-
-    def applied(self) -> set[str]:
-        return {b for e in self._commits() for b in e["batches"]}
-
-    def current(self) -> DataFrame | None:
-        commits = self._commits()
-        if not commits:
-            return None
-        return self.spark.read.parquet(f"{self.target}/v{commits[-1]['version']:08d}")
-
-    def merge(self, batch: DataFrame, names: list[str]) -> None:
-        """Merge the records of ``batch`` (already normalised) and commit ``names``."""
-        commits = self._commits()
-        version = commits[-1]["version"] + 1 if commits else 1
-        rows = batch.select(*FEED_KEY, "unit_sales", "record_id", "received_at")
-        cur = self.current()
-        if cur is not None:
-            rows = cur.unionByName(rows)
-        merged = latest_per_key(rows)
-        merged.write.mode("overwrite").parquet(f"{self.target}/v{version:08d}")
-        self._commit(version, names)
-
-    def run(self, feed: DataFrame, batches_per_merge: int = 256) -> DataFrame:
-        """Apply every batch not yet applied, in arrival order, and return the table.
-
-        Batches are the feed's ``source`` files ordered by their first
-        received time.  Consecutive batches are merged together in groups
-        of ``batches_per_merge``; the latest-record rule makes that the same
-        as merging them one after another.
-        """
-        rec = distinct_records(feed)
-        order = (
-            rec.groupBy("source").agg(F.min("received_at").alias("first_seen"))
-            .orderBy("first_seen", "source")
-        )
-        done = self.applied()
-        # Only batch names and times reach the driver, one row per delivered file.
-        pending = [r["source"] for r in order.toLocalIterator() if r["source"] not in done]
-        for i in range(0, len(pending), batches_per_merge):
-            names = pending[i:i + batches_per_merge]
-            chunk = rec.where(F.col("source").isin(names))
-            self.merge(chunk, names)
+        # Empty tables at first, so that there is always something to read.
+        spark.createDataFrame([], RECORD_SCHEMA).write.mode("ignore").parquet(f"{self.records}/batch=none")
+        spark.createDataFrame([], "source string, first_received timestamp_ntz").write.mode("ignore").parquet(self.merged)
+
+    def current(self) -> DataFrame:
+        """The table: the latest record of every item, store and day merged so far."""
+        return latest_per_key(self.spark.read.parquet(self.records))
+
+    def pending(self, feed: DataFrame) -> DataFrame:
+        """Records of the batches that are not merged yet."""
+        return feed.join(self.spark.read.parquet(self.merged).select("source"), "source", "left_anti")
+
+    def merge(self, feed: DataFrame) -> None:
+        """Merge every batch of ``feed``, each into a partition of its own."""
+        # File names can be too long for a folder's name; their digests never are.
+        named = normalised(feed).withColumn("batch", F.sha2("source", 256))
+        latest = latest_per_key(named, [*FEED_KEY, "batch"])
+        # Rebalancing gives a batch few files, and splits one that is far larger than the others.
+        latest.hint("rebalance", "batch").write.mode("append").partitionBy("batch").parquet(self.records)
+        feed.groupBy("source").agg(F.min("received_at").alias("first_received")).write.mode("append").parquet(self.merged)
+
+    def run(self, feed: DataFrame) -> DataFrame:
+        """Merge every batch not merged yet and return the table."""
+        self.merge(self.pending(feed))
         return self.current()
 
 
@@ -124,6 +68,8 @@ def feed_merge_daily_table(spark: SparkSession, folder: str) -> DataFrame:
     return FeedMerger(spark, work_dir(spark, "feed_daily_table")).run(feed)
 
 
+# Parts that the records of one store are dealt to when its name is looked up.
+STORE_PARTS = 64
 QUARANTINE_REASONS = ["null_units", "negative_units", "unknown_day", "unknown_store", "unknown_item"]
 
 
@@ -131,12 +77,18 @@ def split_feed(feed: DataFrame, calendar: DataFrame, daily_units: DataFrame) ->
     """Split distinct feed records into accepted and rejected ones with a reason."""
     rec = distinct_records(feed)
     days = F.broadcast(calendar.select("d").distinct().withColumn("known_day", F.lit(True)))
-    stores = daily_units.select("store_id").distinct().withColumn("known_store", F.lit(True))
     pairs = daily_units.select("item_id", "store_id").distinct().withColumn("known_item", F.lit(True))
+    flagged = rec.join(days, on="d", how="left").join(pairs, on=["item_id", "store_id"], how="left")
+    # A known pair has a known store.  Only the rest look theirs up, dealt to several parts of the
+    # store's name; the others get parts that match nothing, so no store's records meet in one task.
+    part = F.pmod(F.xxhash64("record_id"), F.lit(STORE_PARTS))
+    stores = daily_units.select("store_id").distinct().select(
+        "store_id", F.explode(F.sequence(F.lit(0), F.lit(STORE_PARTS - 1))).cast("bigint").alias("part"), F.lit(True).alias("listed_store")
+    )
     flagged = (
-        rec.join(days, on="d", how="left")
-        .join(stores, on="store_id", how="left")
-        .join(pairs, on=["item_id", "store_id"], how="left")
+        flagged.withColumn("part", F.when(F.col("known_item").isNull(), part).otherwise(-1 - part))
+        .join(stores, on=["store_id", "part"], how="left")
+        .withColumn("known_store", F.coalesce("known_item", "listed_store"))
     )
     reason = (
         F.when(F.col("unit_sales").isNull(), "null_units")
@@ -145,7 +97,7 @@ def split_feed(feed: DataFrame, calendar: DataFrame, daily_units: DataFrame) ->
         .when(F.col("known_store").isNull(), "unknown_store")
         .when(F.col("known_item").isNull(), "unknown_item")
     )
-    out = flagged.withColumn("reason", reason).drop("known_day", "known_store", "known_item")
+    out = flagged.withColumn("reason", reason).drop("known_day", "known_store", "known_item", "listed_store", "part")
     accepted = out.where(F.col("reason").isNull()).drop("reason")
     rejected = out.where(F.col("reason").isNotNull())
     return accepted, rejected
@@ -168,8 +120,7 @@ def feed_lateness_report(spark: SparkSession, folder: str) -> DataFrame:
     t = RetailTables(spark, folder)
     rec = distinct_records(t.feed)
     cal = F.broadcast(t.calendar.select("d", "date"))
-    day_end = F.date_add(F.col("date"), 1).cast("timestamp_ntz")
-    hours = (F.unix_timestamp(F.col("received_at")) - F.unix_timestamp(day_end)) / 3600.0
+    hours = F.expr("timestampdiff(MICROSECOND, cast(date_add(date, 1) AS timestamp_ntz), received_at)") / 3.6e9
     # A day that the calendar lacks is listed too, without a lateness.
     late = rec.join(cal, on="d", how="left").select("d", hours.alias("lateness"))
     return late.groupBy("d").agg(

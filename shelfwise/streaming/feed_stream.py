@@ -3,39 +3,31 @@
 Every job keeps its progress in checkpoints under one folder, so stopping
 it at any point and starting it again with the same folder resumes where
 it stopped: file sinks commit each micro-batch exactly once, and state
-(seen record ids, current record per key, running aggregates) lives in the
-state store of the checkpoint.
-
-Corrections are handled by a keyed state step: for each (item, store, day)
-it keeps the current record (latest received, ties to the larger record
-id) and emits a *change row* with the old and new values whenever the
-current record changes.  Views then sum the changes (new minus old
-contribution), which a streaming aggregation can maintain incrementally.
+(seen record ids, running aggregates) lives in the state store of the
+checkpoint.
+
+Corrections are handled by keeping records, not sums: each micro-batch adds
+its latest record of every (item, store, day) to a table, and the groups it
+touched are computed anew from the records that are current by then.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfwise.functions.money import money
 from shelfwise.functions.text import normalise_store
-from shelfwise.operators.feed import FEED_KEY
+from shelfwise.operators.feed import latest_per_key, normalised
 from shelfwise.operators.ranking import top_n
 from shelfwise.operators.revenue import week_prices
 from shelfwise.sources.tables import CALENDAR, FEED, PRICES, FEED_COLUMNS
 from shelfwise.sources.workspace import work_dir
 
 FEED_SCHEMA = ", ".join(f"{c} {t}" for c, t in FEED_COLUMNS.items())
-CHANGE_SCHEMA = (
-    "item_id string, store_id string, d string, "
-    "old_present boolean, old_units int, new_units int"
-)
-STATE_SCHEMA = "received_us long, record_id long, unit_sales int, has_units boolean"
 
 
 def feed_source(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -87,101 +79,36 @@ class FeedStreamJob:
         )
         return self.spark.read.parquet(self.path("records"))
 
-    # -- current-record changes -------------------------------------------
-    def changes(self) -> str:
-        """Maintain the current record per key and append its changes; returns the path."""
-        stream = feed_source(self.spark, self.feed_path)
-        keyed = stream.select(
-            "item_id",
-            normalise_store(F.col("store_id")).alias("store_id"),
-            "d",
-            F.unix_micros(F.col("received_at").cast("timestamp")).alias("received_us"),
-            "record_id",
-            "unit_sales",
-        )
-        out = keyed.groupBy(*FEED_KEY).applyInPandasWithState(
-            _current_change_fn(), CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
-        _run(
-            out.writeStream.format("parquet")
-            .option("path", self.path("changes"))
-            .option("checkpointLocation", self.path("_checkpoints/changes"))
-            .trigger(availableNow=True)
-            .start()
-        )
-        return self.path("changes")
-
-    def maintain(self, name: str, build) -> DataFrame:
-        """Keep an aggregate of the change stream up to date in table ``name``.
+    # -- views that honour corrections --------------------------------------
+    def maintain(
+        self, name: str, groups: Sequence[str], summarise: Callable[[DataFrame], DataFrame], files_per_batch: int | None = None
+    ) -> DataFrame:
+        """Keep ``summarise`` of the current records up to date, one row per ``groups``.
 
-        ``build`` turns the streaming change rows into a streaming
-        aggregate; each micro-batch replaces the table with the complete
-        aggregate, which makes a retried batch harmless.
+        Both tables have a folder for each micro-batch, which a retried batch
+        writes again, so nothing counts twice.  The row of a group's last
+        batch is the valid one.
         """
-        changes_path = self.changes()
-        changes = self.spark.readStream.schema(CHANGE_SCHEMA).parquet(changes_path)
-        target = self.path(name)
+        records, view = self.path("current_records"), self.path(name)
 
-        def snapshot(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(target)
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            spark = batch.sparkSession
+            latest_per_key(normalised(batch)).write.mode("overwrite").parquet(f"{records}/batch={batch_id}")
+            touched = spark.read.parquet(f"{records}/batch={batch_id}").select(*groups).distinct()
+            so_far = spark.read.parquet(records).where(F.col("batch") <= batch_id)
+            current = latest_per_key(so_far.join(touched, list(groups), "left_semi"))
+            summarise(current).write.mode("overwrite").parquet(f"{view}/batch={batch_id}")
 
         _run(
-            build(changes).writeStream.outputMode("complete")
-            .foreachBatch(snapshot)
+            feed_source(self.spark, self.feed_path, files_per_batch).writeStream
+            .foreachBatch(apply)
             .option("checkpointLocation", self.path(f"_checkpoints/{name}"))
             .trigger(availableNow=True)
             .start()
         )
-        return self.spark.read.parquet(target)
-
-
-def _current_change_fn():
-    """Keyed state step, built as a closure so it ships by value to workers."""
-
-    def step(key, batches, state):
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            top = pdf.sort_values(["received_us", "record_id"]).iloc[-1]
-            cand = (int(top["received_us"]), int(top["record_id"]), top["unit_sales"])
-            if best is None or cand[:2] > best[:2]:
-                best = cand
-        if best is None:
-            return
-        old = state.get if state.exists else None
-        if old is not None and (old[0], old[1]) >= best[:2]:
-            return
-        units = None if pd.isna(best[2]) else int(best[2])
-        state.update((best[0], best[1], units if units is not None else 0, units is not None))
-        old_units = None
-        if old is not None and old[3]:
-            old_units = int(old[2])
-        yield pd.DataFrame(
-            {
-                "item_id": [key[0]],
-                "store_id": [key[1]],
-                "d": [key[2]],
-                "old_present": [old is not None],
-                "old_units": pd.array([old_units], dtype="Int32"),
-                "new_units": pd.array([units], dtype="Int32"),
-            }
-        )
-
-    return step
-
-
-def _deltas(changes: DataFrame) -> DataFrame:
-    """Contribution changes of one change row: net units, non-null count, sellers."""
-    old = F.when(F.col("old_present"), F.col("old_units"))
-    new = F.col("new_units")
-    return changes.select(
-        "*",
-        (F.coalesce(new, F.lit(0)) - F.coalesce(old, F.lit(0))).cast("bigint").alias("d_units"),
-        (new.isNotNull().cast("int") - old.isNotNull().cast("int")).alias("d_nonnull"),
-        (F.coalesce(new > 0, F.lit(False)).cast("int") - F.coalesce(old > 0, F.lit(False)).cast("int")).alias("d_sellers"),
-        (F.when(new > 0, new).otherwise(0) - F.when(old > 0, old).otherwise(0)).cast("bigint").alias("d_positive"),
-    )
+        rows = self.spark.read.parquet(view)
+        values = [c for c in rows.columns if c not in {*groups, "batch"}]
+        return rows.groupBy(*groups).agg(F.max_by(F.struct(*values), "batch").alias("last")).select(*groups, "last.*")
 
 
 def _job(spark: SparkSession, folder: str, name: str) -> FeedStreamJob:
@@ -193,73 +120,57 @@ def stream_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return _job(spark, folder, "stream_feed_ingest").ingest()
 
 
-def stream_store_daily_units(spark: SparkSession, folder: str) -> DataFrame:
-    """Running net units and selling items per store and day, honouring corrections."""
+def store_day_units(current: DataFrame) -> DataFrame:
+    """Net units and selling items per store and day of current records."""
+    return current.groupBy("store_id", "d").agg(
+        F.sum("unit_sales").alias("units"), F.count_if(F.col("unit_sales") > 0).alias("items")
+    )
 
-    def build(changes: DataFrame) -> DataFrame:
-        return _deltas(changes).groupBy("store_id", "d").agg(
-            F.sum("d_units").alias("units"),
-            F.sum("d_nonnull").alias("nonnull"),
-            F.sum("d_sellers").alias("items"),
-            F.sum(F.when(F.col("old_present"), 0).otherwise(1)).alias("keys"),
-        )
 
-    table = _job(spark, folder, "stream_store_daily_units").maintain("store_daily_units", build)
-    return table.where(F.col("keys") > 0).select(
-        "store_id", "d",
-        F.when(F.col("nonnull") > 0, F.col("units")).cast("bigint").alias("units"),
-        F.col("items").cast("bigint").alias("items"),
-    )
+def stream_store_daily_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Running net units and selling items per store and day, honouring corrections."""
+    return _job(spark, folder, "stream_store_daily_units").maintain("store_daily_units", ["store_id", "d"], store_day_units)
 
 
 def stream_top_items_per_store(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
     """Each store's best-selling items over the feed days, maintained per item as records stream in."""
 
-    def build(changes: DataFrame) -> DataFrame:
-        return _deltas(changes).groupBy("store_id", "item_id").agg(
-            F.sum("d_units").alias("units"), F.sum("d_nonnull").alias("nonnull")
-        )
+    def item_units(current: DataFrame) -> DataFrame:
+        return current.groupBy("store_id", "item_id").agg(F.sum("unit_sales").alias("units"))
 
-    table = _job(spark, folder, "stream_top_items_per_store").maintain("item_units", build)
-    items = table.where(F.col("nonnull") > 0).select("store_id", "item_id", F.col("units").cast("bigint").alias("units"))
-    ranked = top_n(items, "units", k, rank="item_rank", groups=["store_id"])
+    table = _job(spark, folder, "stream_top_items_per_store").maintain("item_units", ["store_id", "item_id"], item_units)
+    ranked = top_n(table.where(F.col("units").isNotNull()), "units", k, rank="item_rank", groups=["store_id"])
     return ranked.select("store_id", "item_id", "units", F.col("item_rank").cast("int").alias("item_rank"))
 
 
 def stream_store_week_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per store and week of the feed days, priced from weekly shelf prices.
 
-    Change rows are joined to the calendar and the week prices (static
-    tables) inside the stream; the join is on the exact price-table text.
+    Revenue is maintained per store and day and summed to weeks on reading.
+    The week prices are worked out once, before the stream starts; they are
+    matched on the exact text of the price table.
     """
     base = folder.rstrip("/")
-    calendar = spark.read.parquet(f"{base}/{CALENDAR}.parquet").select("d", "wm_yr_wk")
-    prices = week_prices(spark.read.parquet(f"{base}/{PRICES}.parquet"))
-
-    def build(changes: DataFrame) -> DataFrame:
-        priced = (
-            _deltas(changes)
-            .join(F.broadcast(calendar), on="d", how="left")
-            .join(prices, on=["store_id", "item_id", "wm_yr_wk"], how="left")
-        )
-        is_priced = F.col("sell_price").isNotNull()
-        old = F.when(F.col("old_present"), F.col("old_units"))
-        new = F.col("new_units")
-        d_lines = F.coalesce(new > 0, F.lit(False)).cast("int") - F.coalesce(old > 0, F.lit(False)).cast("int")
-        return priced.groupBy("store_id", "wm_yr_wk").agg(
-            F.sum("d_positive").alias("units"),
-            F.sum(F.when(~is_priced, F.col("d_positive")).otherwise(0)).alias("unpriced_units"),
-            F.sum(F.when(is_priced, money(F.col("d_positive"), F.col("sell_price")))).alias("revenue"),
-            F.sum(F.when(is_priced, d_lines).otherwise(0)).alias("priced_lines"),
-            F.sum(d_lines).alias("lines"),
+    job = _job(spark, folder, "stream_store_week_revenue")
+    # One row per trading day: a bounded broadcast.
+    weeks = F.broadcast(spark.read.parquet(f"{base}/{CALENDAR}.parquet").select("d", "wm_yr_wk"))
+    week_prices(spark.read.parquet(f"{base}/{PRICES}.parquet")).write.parquet(job.path("week_prices"))
+    prices = spark.read.parquet(job.path("week_prices"))
+
+    def day_revenue(current: DataFrame) -> DataFrame:
+        priced = current.join(weeks, on="d", how="left").join(prices, on=["store_id", "item_id", "wm_yr_wk"], how="left")
+        sold = F.when(F.col("unit_sales") > 0, F.col("unit_sales"))
+        return priced.groupBy("store_id", "d").agg(
+            F.sum(sold).alias("units"),
+            F.sum(F.when(F.col("sell_price").isNull(), sold)).alias("unpriced_units"),
+            F.sum(money(sold, F.col("sell_price"))).alias("revenue"),
         )
 
-    table = _job(spark, folder, "stream_store_week_revenue").maintain("store_week_revenue", build)
-    return table.where(F.col("lines") > 0).select(
-        "store_id", "wm_yr_wk",
-        F.col("units").cast("bigint").alias("units"),
-        F.col("unpriced_units").cast("bigint").alias("unpriced_units"),
-        F.when(F.col("priced_lines") > 0, F.col("revenue")).cast("double").alias("revenue"),
+    days = job.maintain("store_day_revenue", ["store_id", "d"], day_revenue).where(F.col("units").isNotNull())
+    return days.join(weeks, on="d", how="left").groupBy("store_id", "wm_yr_wk").agg(
+        F.sum("units").alias("units"),
+        F.coalesce(F.sum("unpriced_units"), F.lit(0)).cast("bigint").alias("unpriced_units"),
+        F.sum("revenue").cast("double").alias("revenue"),
     )
 
 

@@ -1,15 +1,18 @@
 """Queries whose result SQL cannot state exactly: brute force and bounds."""
 
+import datetime as dt
 import math
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators.feed import current_records
 from shelfwise.operators.series import croston, first_positive, smoothed_level, zero_runs
 from shelfwise.plans import analysis, feed, forecast, sketches
 from shelfwise.plans.feed import FeedMerger
-from shelfwise.streaming.feed_stream import FeedStreamJob
+from shelfwise.sources.tables import RetailTables
+from shelfwise.streaming.feed_stream import FEED_SCHEMA, FeedStreamJob, store_day_units
 from tests.helpers import data_folder, duck
 
 # Small demand series made up for the test, with nulls, returns and gaps.
@@ -94,8 +97,6 @@ def test_series_folds_match_brute_force(spark):
 def test_kmeans_is_a_fixed_point(spark):
     folder = data_folder("sf0.001")
     out = analysis.kmeans_demand_profiles(spark, folder)
-    from shelfwise.sources.tables import RetailTables
-
     t = RetailTables(spark, folder)
     prof = analysis.weekday_profiles(t.daily_units, t.calendar).join(out, ["store_id", "item_id"]).toPandas()
     pts = np.stack(prof["profile"].to_numpy())
@@ -137,8 +138,6 @@ def test_approx_quantiles_within_rank_bounds(spark):
 def test_forecast_beats_seasonal_naive(spark):
     folder = data_folder("sf0.01")
     fc = forecast.demand_forecast_28_days(spark, folder)
-    from shelfwise.sources.tables import RetailTables
-
     t = RetailTables(spark, folder)
     naive = feed.seasonal_naive_errors(t.daily_units, t.feed).where(F.col("feed_day") <= 1941)
     joined = naive.withColumnRenamed("forecast", "naive").join(
@@ -164,24 +163,37 @@ def test_heavy_hitters_bounds(spark):
     assert all(exact[i] >= 0.0009 * total and exact[i] <= u <= exact[i] + 0.0001 * total for i, u in got.items())
 
 
-def test_feed_merge_rerun_and_resume(spark, tmp_path):
-    folder = data_folder("sf0.001")
-    from shelfwise.sources.tables import RetailTables
-
-    feed_df = RetailTables(spark, folder).feed
+def test_feed_merge_resumes_between_batches(spark, tmp_path):
+    feed_df = RetailTables(spark, data_folder("sf0.001")).feed
+    expected = sorted(map(tuple, current_records(feed_df, with_versions=False).collect()))
+    sources = [r[0] for r in feed_df.groupBy("source").agg(F.min("received_at").alias("t")).orderBy("t").collect()]
+    half = F.col("source").isin(sources[: len(sources) // 2])
     merger = FeedMerger(spark, str(tmp_path / "table"))
-    first = merger.run(feed_df, batches_per_merge=100)
-    before = sorted(map(tuple, first.collect()))
-    # Nothing pending: a rerun commits nothing and leaves the table unchanged.
-    again = merger.run(feed_df, batches_per_merge=100)
-    assert sorted(map(tuple, again.collect())) == before
-    assert len(merger._commits()) == math.ceil(feed_df.select("source").distinct().count() / 100)
-    # Re-merging an applied batch changes nothing.
-    src = feed_df.select("source").first()[0]
-    from shelfwise.operators.feed import distinct_records
-
-    merger.merge(distinct_records(feed_df).where(F.col("source") == src), [src])
-    assert sorted(map(tuple, merger.current().collect())) == before
+    merger.merge(feed_df.where(half))
+    assert merger.pending(feed_df).where(half).count() == 0 and merger.pending(feed_df).count() == feed_df.where(~half).count()
+    # Another process goes on where the first stopped.
+    assert sorted(map(tuple, FeedMerger(spark, str(tmp_path / "table")).run(feed_df).collect())) == expected
+    # Nothing is pending now, and merging a batch again changes nothing.
+    assert merger.pending(feed_df).count() == 0
+    merger.merge(feed_df.where(F.col("source") == sources[0]))
+    assert sorted(map(tuple, merger.current().collect())) == expected
+
+
+def test_streamed_view_resumes_after_some_files(spark, tmp_path):
+    # Made-up records: a correction, an older record that comes late, a redelivery and a null.
+    at = lambda hour: dt.datetime(2021, 5, 2, hour)
+    files = [
+        [(1, "a", " az_1", "d_1", 5, at(1), "f"), (2, "b", "AZ_1", "d_1", 2, at(2), "f")],
+        [(3, "a", "AZ_1", "d_1", 0, at(3), "g"), (1, "a", " az_1", "d_1", 5, at(1), "g")],
+        [(4, "b", "AZ_1", "d_1", 9, at(1), "h"), (5, "c", "AZ_1", "d_2", None, at(4), "h")],
+    ]
+    source, job = str(tmp_path / "feed"), None
+    expected = [{"d_1": (7, 2)}, {"d_1": (2, 1)}, {"d_1": (2, 1), "d_2": (None, 0)}]
+    for rows, wanted in zip(files, expected):
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        job = FeedStreamJob(spark, source, str(tmp_path / "job"))
+        view = job.maintain("units", ["store_id", "d"], store_day_units, files_per_batch=1)
+        assert {r.d: (r.units, r["items"]) for r in view.collect()} == wanted
 
 
 def test_stream_ingest_survives_restart(spark, tmp_path):
