@@ -81,9 +81,9 @@ def split_feed(feed: DataFrame, calendar: DataFrame, daily_units: DataFrame) ->
     flagged = rec.join(days, on="d", how="left").join(pairs, on=["item_id", "store_id"], how="left")
     # A known pair has a known store.  Only the rest look theirs up, dealt to several parts of the
     # store's name; the others get parts that match nothing, so no store's records meet in one task.
-    part = F.pmod(F.xxhash64("record_id"), F.lit(STORE_PARTS))
+    part = F.pmod(F.xxhash64("record_id"), F.lit(STORE_PARTS)).cast("int")
     stores = daily_units.select("store_id").distinct().select(
-        "store_id", F.explode(F.sequence(F.lit(0), F.lit(STORE_PARTS - 1))).cast("bigint").alias("part"), F.lit(True).alias("listed_store")
+        "store_id", F.explode(F.sequence(F.lit(0), F.lit(STORE_PARTS - 1))).alias("part"), F.lit(True).alias("listed_store")
     )
     flagged = (
         flagged.withColumn("part", F.when(F.col("known_item").isNull(), part).otherwise(-1 - part))

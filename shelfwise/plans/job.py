@@ -119,7 +119,8 @@ def sales_report_job(spark: SparkSession, folder: str) -> DataFrame:
 def typed_input_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the three inputs by name with declared types and write them as typed tables.
 
-    Returns one row per table: where it was written, its rows and columns.
+    ``RetailTables`` opens their folder, so every job can run on it.  Returns
+    one row per table: where it was written, its rows and columns.
     """
     base = folder.rstrip("/")
     out = work_dir(spark, "typed_inputs")
@@ -131,7 +132,7 @@ def typed_input_load(spark: SparkSession, folder: str) -> DataFrame:
     rows = []
     for name, declared, day_type in specs:
         df = read_typed(spark, f"{base}/{name}.parquet", declared, day_type=day_type, fmt="parquet")
-        target = f"{out}/{name}"
+        target = f"{out}/{name}.parquet"
         df.write.mode("overwrite").parquet(target)
         rows.append(
             spark.read.parquet(target)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.days import day_number
 from shelfwise.functions.money import to_double
 from shelfwise.operators.calendar import calendar_day_week, cutoff_week, cutoff_week_table
 from shelfwise.operators.ranking import top_n
@@ -100,19 +101,15 @@ def store_revenue_ranking(
 ) -> DataFrame:
     """Top stores by exact revenue over days ``d_first`` .. ``d_last``.
 
-    The weeks of the first and last day bound the calendar and the price
-    table (week codes never decrease with the day), so the price scan only
-    reads the weeks the window touches.  A missing day raises, naming it.
+    The calendar is cut to those days, and the price table to the weeks they
+    lie in, so the price scan only reads what the window touches.  A missing
+    first or last day raises, naming it.
     """
-    cal = calendar_day_week(calendar)
-    last_week = cutoff_week(cal, last)
-    first_week = cutoff_week(cal, first) if first > 1 else None
-    week = F.col("wm_yr_wk")
-    cal_window = calendar.where(week <= last_week)
-    price_window = prices.where(week <= last_week)
-    if first_week is not None:
-        cal_window = cal_window.where(week >= first_week)
-        price_window = price_window.where(week >= first_week)
+    for day in {first, last}:
+        cutoff_week(calendar_day_week(calendar), day)
+    cal_window = calendar.where(day_number(F.col("d")).between(first, last))
+    low, high = cal_window.agg(F.min("wm_yr_wk"), F.max("wm_yr_wk")).first()
+    price_window = prices.where(F.col("wm_yr_wk").between(low, high))
     weekly = weekly_sale_units(
         daily_units, cal_window, ["store_id", "item_id"], first, last
     )

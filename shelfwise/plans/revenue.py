@@ -173,6 +173,10 @@ def monthly_revenue_by_state(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Bands of revenue that an item passes through while its revenue doubles.
+BANDS_PER_DOUBLING = 16
+
+
 def abc_revenue_class(spark: SparkSession, folder: str) -> DataFrame:
     """Pareto class of each item within its store by whole-history revenue.
 
@@ -183,12 +187,21 @@ def abc_revenue_class(spark: SparkSession, folder: str) -> DataFrame:
     t = RetailTables(spark, folder)
     priced = priced_weekly_sales(t.daily_units, t.calendar, t.prices)
     per_item = revenue_by(priced, PAIR).where(F.col("revenue").isNotNull())
-    order = Window.partitionBy("store_id").orderBy(F.col("revenue").desc(), F.col("item_id"))
-    before = F.coalesce(
-        F.sum("revenue").over(order.rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0).cast("decimal(38,4)"),
+    # A store's items are ranked in bands of similar revenue: a band's items follow all
+    # those of higher bands, so no task has to sort a whole store.
+    band = F.when(F.col("revenue") > 0, F.floor(F.log2(to_double(F.col("revenue"))) * BANDS_PER_DOUBLING)).otherwise(F.lit(-1000))
+    banded = per_item.withColumn("band", band)
+    sums = banded.groupBy("store_id", "band").agg(F.sum("revenue").alias("band_revenue"))
+    higher = Window.partitionBy("store_id").orderBy(F.col("band").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    nothing = F.lit(0).cast("decimal(38,4)")
+    sums = sums.select(
+        "store_id", "band", F.coalesce(F.sum("band_revenue").over(higher), nothing).alias("higher_bands"),
+        F.sum("band_revenue").over(Window.partitionBy("store_id")).alias("total"),
     )
-    total = F.sum("revenue").over(Window.partitionBy("store_id"))
+    order = Window.partitionBy("store_id", "band").orderBy(F.col("revenue").desc(), F.col("item_id"))
+    before = F.col("higher_bands") + F.coalesce(F.sum("revenue").over(order.rowsBetween(Window.unboundedPreceding, -1)), nothing)
+    total = F.col("total")
+    per_item = banded.join(sums, ["store_id", "band"])
     share = to_double(before) / to_double(total)
     return per_item.select(
         "store_id", "item_id", to_double(F.col("revenue")).alias("revenue"), share.alias("share_before")

@@ -10,7 +10,9 @@ import os
 
 import pytest
 
-from shelfwise.plans.job import ITEMS_REPORT, STORES_REPORT, SalesReportJob
+from shelfwise.plans.job import ITEMS_REPORT, STORES_REPORT, SalesReportJob, typed_input_load
+from shelfwise.plans.reports import top_stores_by_revenue
+from tests.helpers import data_folder
 
 WIDE = """id,item_id,dept_id,cat_id,store_id,state_id,d_1,d_2,d_3,d_4
 A_S1,A,D,C,S1,X,2,0,1,9
@@ -108,3 +110,12 @@ def test_store_file_is_sorted_by_store_not_by_rank(spark, tmp_path):
     SalesReportJob(spark, inputs, out, fmt="csv", n_days=3).run()
     stores = read_report(os.path.join(out, STORES_REPORT))[1:]
     assert [r[0] for r in stores] == ["S1", "S2", "S3", "S4"] and stores[-1][2] == "1"
+
+
+def test_reports_run_on_the_typed_tables(spark):
+    folder = data_folder("sf0.001")
+    written = {r.table_name: r for r in typed_input_load(spark, folder).collect()}
+    wide = spark.read.parquet(f"{folder}/daily_units.parquet")
+    assert (written["daily_units"].rows, written["daily_units"].columns) == (wide.count(), len(wide.columns))
+    typed = os.path.dirname(written["daily_units"].path)
+    assert top_stores_by_revenue(spark, typed).collect() == top_stores_by_revenue(spark, folder).collect()
