@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.days import day_label, day_number
-from shelfwise.operators.calendar import day_calendar
+from shelfwise.functions.money import money_sum, to_double
 from shelfwise.operators.feed import FEED_KEY, current_records, distinct_records, latest_per_key, normalised
+from shelfwise.operators.revenue import week_prices
 from shelfwise.sources.tables import RetailTables
 from shelfwise.sources.workspace import work_dir
 
@@ -198,6 +199,49 @@ def seasonal_naive_forecast_error(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+# Hours after the end of its last day at which a week is reported.
+REPORT_DELAY_HOURS = 12
+
+
+def restatements(feed: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each store's weekly sales as reported after the week, and as they stand now.
+
+    Both states of a key come from one pass over the feed: its latest record
+    of all, and its latest record received by the week's report time.
+    """
+    week_end = calendar.groupBy("wm_yr_wk").agg(F.max("date").alias("last_date"))
+    report_time = F.expr(f"cast(date_add(last_date, 1) AS timestamp_ntz) + INTERVAL {REPORT_DELAY_HOURS} HOURS")
+    days = calendar.select("d", "wm_yr_wk").join(week_end, "wm_yr_wk").select("d", "wm_yr_wk", report_time.alias("report_time"))
+    record = F.struct("received_at", "record_id", "unit_sales")
+    keys = normalised(feed).join(F.broadcast(days), "d").groupBy(*FEED_KEY, "wm_yr_wk").agg(
+        F.max(record).alias("final"),
+        F.max(F.when(F.col("received_at") <= F.col("report_time"), record)).alias("reported"),
+    )
+
+    def sold(state: str) -> Column:
+        return F.when(F.col(f"{state}.unit_sales") > 0, F.col(f"{state}.unit_sales"))
+
+    # A price holds for the whole week, so items are summed to weeks before they are priced.
+    items = keys.groupBy("store_id", "item_id", "wm_yr_wk").agg(
+        F.sum(sold("reported")).alias("reported_units"),
+        F.sum(sold("final")).alias("final_units"),
+        F.count_if(F.col("reported").isNull()).alias("late_keys"),
+        F.count_if(F.col("reported.record_id") != F.col("final.record_id")).alias("corrected_keys"),
+    )
+    priced = items.join(week_prices(prices), ["store_id", "item_id", "wm_yr_wk"], "left")
+    return priced.groupBy("store_id", "wm_yr_wk").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("reported_units", "final_units")],
+        *[to_double(money_sum(F.col(f"{s}_units"), F.col("sell_price"))).alias(f"{s}_revenue") for s in ("reported", "final")],
+        *[F.sum(c).alias(c) for c in ("late_keys", "corrected_keys")],
+    )
+
+
+def sales_restatement_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How each store's weekly sales changed after they were first reported."""
+    t = RetailTables(spark, folder)
+    return restatements(t.feed, t.calendar, t.prices)
+
+
 # DuckDB statements of these reports over the same tables.
 _CURRENT = """
 WITH rec AS (
@@ -269,3 +313,31 @@ SEASONAL_NAIVE_FORECAST_ERROR_SQL = _CURRENT + """
 SELECT store_id, count(DISTINCT item_id) AS pairs, avg(abs(fc - act)) AS mae, sqrt(avg((fc - act) ^ 2)) AS rmse
 FROM err GROUP BY store_id
 """
+
+SALES_RESTATEMENT_SQL = """
+WITH weeks AS (
+  SELECT wm_yr_wk, CAST(max(date) + 1 AS TIMESTAMP) + INTERVAL 12 HOURS AS report_time FROM trade_calendar GROUP BY ALL
+), rec AS (
+  SELECT f.item_id, upper(trim(f.store_id, ' ')) AS store_id, f.d, c.wm_yr_wk, f.record_id, f.unit_sales,
+         struct_pack(r := f.received_at, i := f.record_id) AS version, f.received_at <= w.report_time AS in_time
+  FROM unit_sales_feed f JOIN trade_calendar c USING (d) JOIN weeks w USING (wm_yr_wk)
+), now AS (
+  SELECT store_id, item_id, d, wm_yr_wk, max(version).i AS record_id FROM rec GROUP BY ALL
+), reported AS (
+  SELECT store_id, item_id, d, max(version).i AS record_id FROM rec WHERE in_time GROUP BY ALL
+), records AS (
+  SELECT DISTINCT record_id, greatest(unit_sales, 0) AS units FROM rec
+), wp AS (
+  SELECT store_id, item_id, wm_yr_wk, min(sell_price) AS price FROM sell_prices WHERE sell_price IS NOT NULL GROUP BY ALL
+)
+SELECT n.store_id, n.wm_yr_wk,
+       CAST(coalesce(sum(b.units), 0) AS BIGINT) AS reported_units, CAST(coalesce(sum(a.units), 0) AS BIGINT) AS final_units,
+       CAST(sum(CAST(p.price AS DECIMAL(18, 4)) * b.units) FILTER (WHERE b.units > 0) AS DOUBLE) AS reported_revenue,
+       CAST(sum(CAST(p.price AS DECIMAL(18, 4)) * a.units) FILTER (WHERE a.units > 0) AS DOUBLE) AS final_revenue,
+       count(*) FILTER (WHERE r.record_id IS NULL) AS late_keys,
+       count(*) FILTER (WHERE r.record_id <> n.record_id) AS corrected_keys
+FROM now n LEFT JOIN reported r USING (store_id, item_id, d)
+JOIN records a ON a.record_id = n.record_id LEFT JOIN records b ON b.record_id = r.record_id
+LEFT JOIN wp p ON p.store_id = n.store_id AND p.item_id = n.item_id AND p.wm_yr_wk = n.wm_yr_wk
+GROUP BY n.store_id, n.wm_yr_wk
+"""

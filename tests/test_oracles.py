@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from shelfwise.plans import analysis, feed, history, pricing, quality, reports, revenue, sketches
+from shelfwise.plans import analysis, feed, history, mart, pricing, quality, reports, revenue, sketches
 from shelfwise.streaming import feed_stream
 from tests.helpers import data_folder, duck, rows_equal, spark_rows
 
@@ -55,6 +55,8 @@ PAIRS = [
     (feed.feed_lateness_report, feed.FEED_LATENESS_REPORT_SQL),
     (feed.extend_wide_with_feed, feed.EXTEND_WIDE_WITH_FEED_SQL),
     (feed.seasonal_naive_forecast_error, feed.SEASONAL_NAIVE_FORECAST_ERROR_SQL),
+    (feed.sales_restatement_report, feed.SALES_RESTATEMENT_SQL),
+    (mart.sales_mart_build, mart.SALES_MART_SQL),
     (quality.validate_inputs, quality.VALIDATE_INPUTS_SQL),
     (quality.quarantine_bad_prices, quality.QUARANTINE_BAD_PRICES_SQL),
     (feed_stream.stream_feed_ingest, feed_stream.STREAM_FEED_INGEST_SQL),

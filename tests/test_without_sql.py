@@ -94,6 +94,42 @@ def test_series_folds_match_brute_force(spark):
             assert r["f"] is None
 
 
+def rmse_by_method(ys, periods, horizon):
+    ys = [y or 0 for y in ys]
+    errors = {m: [] for m in forecast.METHODS}
+    for cutoff in range(len(ys) - periods * horizon, len(ys), horizon):
+        seen, demand = ys[:cutoff], py_croston(ys[:cutoff], 0.1)
+        for day in range(cutoff, cutoff + horizon):
+            same_weekday = max(n for n in range(cutoff) if (day - n) % 7 == 0)
+            errors["seasonal_naive"].append(ys[day] - seen[same_weekday])
+            errors["exponential_smoothing"].append(ys[day] - py_ses(seen, 0.1)[1])
+            errors["croston"].append(ys[day] - (demand[0] / demand[1] if demand else 0))
+    return {m: math.sqrt(sum(e * e for e in es) / len(es)) for m, es in errors.items()}
+
+
+def test_backtest_matches_brute_force(spark):
+    # Made-up series of 42 days: weekly, rare, late, never sold, steady, and with nulls and returns.
+    series = {
+        "weekly": [0, 0, 0, 0, 0, 6, 9] * 6,
+        "rare": [0, 4, 0, 0, 0, 0, 0, 0, 0, 0, 0] * 3 + [0] * 9,
+        "late": [0] * 30 + [2, 5, 1] * 4,
+        "never": [0] * 42,
+        "steady": [3] * 42,
+        "odd": [None, 2, -1, 0, 5, None] * 7,
+    }
+    columns = ", ".join(f"d_{n} int" for n in range(1, 43))
+    wide = spark.createDataFrame([("AZ_1", k, *ys) for k, ys in series.items()], f"store_id string, item_id string, {columns}")
+    rows = {r.item_id: r for r in forecast.backtest(wide, periods=2, horizon=14).collect()}
+    assert set(rows) == set(series)
+    for item, ys in series.items():
+        expected = rmse_by_method(ys, 2, 14)
+        for method, rmse in expected.items():
+            assert math.isclose(rows[item][f"rmse_{method}"], rmse, rel_tol=1e-9, abs_tol=1e-12), (item, method)
+        best = min(expected.values())
+        assert rows[item].best_method == next(m for m in forecast.METHODS if expected[m] <= best + 1e-9)
+    assert rows["weekly"].best_method == rows["never"].best_method == "seasonal_naive"
+
+
 def test_kmeans_is_a_fixed_point(spark):
     folder = data_folder("sf0.001")
     out = analysis.kmeans_demand_profiles(spark, folder)
