@@ -23,19 +23,18 @@ def _pair_moments_fn():
     def _pair_moments(batches):
         """Per partition of days: co-moments of every store pair over days both report.
 
-        Each input row is one day with the vector of store values (nulls as
-        missing); the output is one row per store pair for the whole partition,
-        so the rows emitted are bounded by stores squared, not by days.
+        Each input row is one day with the store values (missing ones as 0)
+        and the marks of those present; the output is one row per store pair
+        for the whole partition, so the rows emitted are bounded by stores
+        squared, not by days.
         """
         acc = None
         size = None
         for pdf in batches:
             if pdf.empty:
                 continue
-            mat = np.array([np.asarray(v, dtype=object) for v in pdf["values"]], dtype=object)
-            present = np.vectorize(lambda x: x is not None)(mat)
-            vals = np.where(present, mat, 0).astype(np.int64)
-            mask = present.astype(np.int64)
+            vals = np.stack(pdf["values"])
+            mask = np.stack(pdf["present"])
             if acc is None:
                 size = vals.shape[1]
                 acc = {k: np.zeros((size, size), dtype=np.int64) for k in ("n", "sx", "sy", "sxx", "syy", "sxy")}
@@ -63,15 +62,18 @@ def store_daily_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """
     du = RetailTables(spark, folder).daily_units
     daily = daily_units_by(du, ["store_id"])
-    stores = daily.select("store_id").distinct()
+    # One row per store: small enough to number in one task and to broadcast.
+    stores = du.select("store_id").distinct()
     index = stores.withColumn("idx", (F.row_number().over(Window.orderBy("store_id")) - 1).cast("int"))
     indexed = daily.join(F.broadcast(index), on="store_id", how="inner")
     # Vector of store values per day, position = store index.
     vectors = indexed.groupBy("day_no").agg(F.map_from_entries(F.collect_list(F.struct("idx", "units"))).alias("m"))
     # The number of stores (fixed for the chain) is the one value read back.
     size = index.count()
+    units = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.col("m")[i])
     dense = vectors.select(
-        F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.col("m")[i]).alias("values")
+        F.transform(units, lambda u: F.coalesce(u, F.lit(0)).cast("bigint")).alias("values"),
+        F.transform(units, lambda u: u.isNotNull().cast("bigint")).alias("present"),
     )
     moments = dense.mapInPandas(_pair_moments_fn(), _MOMENTS).groupBy("a", "b").agg(
         *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]
