@@ -278,7 +278,7 @@ FEED_LATENESS_REPORT_SQL = _CURRENT + """
 SELECT r.d, count(*) AS records,
        count(*) FILTER (WHERE epoch(r.received_at) - epoch(CAST(c.date + 1 AS TIMESTAMP)) > 24 * 3600) AS late_records,
        max((epoch(r.received_at) - epoch(CAST(c.date + 1 AS TIMESTAMP))) / 3600.0) AS max_lateness_hours
-FROM rec r JOIN trade_calendar c ON c.d = r.d GROUP BY r.d
+FROM rec r LEFT JOIN trade_calendar c ON c.d = r.d GROUP BY r.d
 """
 
 # One column per feed day d_1914 .. d_1969, in day order.

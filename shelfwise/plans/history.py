@@ -533,3 +533,14 @@ SELECT p.store_id, p.item_id, CAST(f.f AS INT) AS first_sale_day,
 FROM pair_days p JOIN firsts f USING (store_id, item_id)
 GROUP BY p.store_id, p.item_id, f.f
 """
+
+# Each level is told by the columns it leaves out: state 16, store 8, category 4, department 2, item 1.
+HIERARCHY_DAILY_UNITS_SQL = _PAIR_DAYS + """
+SELECT CAST(list_position([31, 15, 23, 27, 29, 11, 13, 19, 21, 30, 14, 22],
+                          grouping(state_id, store_id, cat_id, dept_id, item_id)) AS INT) AS level,
+       state_id, store_id, cat_id, dept_id, item_id, d, day_no, CAST(sum(u) AS BIGINT) AS units
+FROM long GROUP BY GROUPING SETS (
+  (d, day_no), (d, day_no, state_id), (d, day_no, store_id), (d, day_no, cat_id), (d, day_no, dept_id),
+  (d, day_no, state_id, cat_id), (d, day_no, state_id, dept_id), (d, day_no, store_id, cat_id),
+  (d, day_no, store_id, dept_id), (d, day_no, item_id), (d, day_no, item_id, state_id), (d, day_no, item_id, store_id))
+"""

@@ -49,6 +49,8 @@ PAIRS = [
     (pricing.priced_without_stock, pricing.PRICED_WITHOUT_STOCK_SQL),
     (pricing.store_price_index, pricing.STORE_PRICE_INDEX_SQL),
     (pricing.assortment_size_by_week, pricing.ASSORTMENT_SIZE_BY_WEEK_SQL),
+    (pricing.price_drop_lift, pricing.PRICE_DROP_LIFT_SQL),
+    (pricing.price_elasticity_by_dept, pricing.PRICE_ELASTICITY_BY_DEPT_SQL),
     (feed.feed_current_records, feed.FEED_CURRENT_RECORDS_SQL),
     (feed.feed_merge_daily_table, feed.FEED_MERGE_DAILY_TABLE_SQL),
     (feed.feed_quarantine, feed.FEED_QUARANTINE_SQL),
@@ -82,3 +84,15 @@ def test_query_matches_sql(spark, scale, query, sql):
     expected = duck(folder).execute(sql).fetchall()
     ok, why = rows_equal(actual, expected)
     assert ok, why
+
+
+def test_hierarchy_levels_match_sql(spark, tmp_path):
+    # Most of a million rows: compared in DuckDB, in both directions.
+    folder, written = data_folder("sf0.001"), str(tmp_path / "levels")
+    history.hierarchy_daily_units(spark, folder).write.parquet(written)
+    con = duck(folder)
+    con.execute(f"CREATE TABLE expected AS {history.HIERARCHY_DAILY_UNITS_SQL}")
+    con.execute(f"CREATE TABLE actual AS SELECT * FROM read_parquet('{written}/*.parquet')")
+    for one, other in [("actual", "expected"), ("expected", "actual")]:
+        assert con.execute(f"SELECT * FROM {one} EXCEPT ALL SELECT * FROM {other} LIMIT 3").fetchall() == []
+    assert con.execute("SELECT count(DISTINCT level) FROM actual").fetchone() == (12,)
