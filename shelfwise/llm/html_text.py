@@ -40,9 +40,14 @@ HEADER = {"header", "masthead"}
 ARTICLE = {"article", "main", "articlebody"}
 
 
-def text_blocks(page: str) -> Iterator[tuple[str, str, str]]:
-    """``(place, path, text)`` of each block: ``article``, ``around`` or ``page``, its open elements, and its text."""
-    open_, parts = [("", "", "page")], []  # name, path and place of each open element
+def text_blocks(page: str) -> Iterator[tuple[str, str, str, str]]:
+    """``(place, path, said, text)`` of each block.
+
+    The place is ``article``, ``around`` or ``page``; the path has the names of the
+    open elements, without their classes and ids, which often name the single page;
+    ``said`` is what the last element says of itself.
+    """
+    open_, parts = [("", "", "page", "")], []  # name, path, place and own words of each open element
     for m in _TOKEN.finditer(page):
         if m[5]:
             parts.append(m[5])
@@ -55,7 +60,7 @@ def text_blocks(page: str) -> Iterator[tuple[str, str, str]]:
         elif name not in INLINE:
             if parts:
                 if text := " ".join(html.unescape("".join(parts)).split()):
-                    yield open_[-1][2], open_[-1][1], text
+                    yield open_[-1][2], open_[-1][1], open_[-1][3], text
                 parts = []
             if m[2] or name in SELF_CLOSING:
                 for k in range(len(open_) - 1, 0, -1):
@@ -65,22 +70,19 @@ def text_blocks(page: str) -> Iterator[tuple[str, str, str]]:
                     if not m[2] and open_[k][0] not in SELF_CLOSING:
                         break
             if not m[2] and name not in VOID:
-                _, path, place = open_[-1]
-                names = {name}
+                _, path, place, _ = open_[-1]
+                names, said = {name}, ""
                 if m[4]:
                     said = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4]))
                     names.update(re.split(r"[^a-z]+", said.lower()))
-                    name_and_class = f"{name}.{said}" if said else name
-                else:
-                    name_and_class = name
                 if place != "around":
                     if names & AROUND or place == "page" and names & HEADER:
                         place = "around"
                     elif names & ARTICLE:
                         place = "article"
-                open_.append((name, f"{path}/{name_and_class}", place))
+                open_.append((name, f"{path}/{name}", place, said))
     if text := " ".join(html.unescape("".join(parts)).split()):
-        yield open_[-1][2], open_[-1][1], text
+        yield open_[-1][2], open_[-1][1], open_[-1][3], text
 
 
 def _token(*parts: str) -> int:
@@ -88,44 +90,51 @@ def _token(*parts: str) -> int:
 
 
 def page_templates(pages: DataFrame, share: float = TEMPLATE_SHARE, min_pages: int = TEMPLATE_PAGES) -> DataFrame:
-    """``(host, template)``: hashes of the elements and texts that make up each host's template.
+    """``(host, template)``: hashes of the texts, each in its element, that make up each host's template.
 
     ``pages`` has ``host``, ``page`` (a long that tells pages apart) and ``html``.
-    A token is an element by its path, or a text in its element.  Tokens that
-    occur equally often on every page have the same occurrence vector; its hash
-    is summed up page by page, so no host's pages have to meet in one task.
-    Such a class is valid if it has more than one token and is on ``share`` of the
-    host's pages.  Articles' own texts are no tokens.
+    A token is an element by its path and class, or a text in its element, which
+    counts as many tokens as it has words.  Articles have tokens like the rest of
+    the page.  Tokens that occur equally often on every page have the same
+    occurrence vector; its hash is summed up page by page, so no host's pages have
+    to meet in one task.  Such a class is valid if it has more than one token and is
+    on ``share`` of the host's pages: a single word that many pages happen to have
+    is no template.
     """
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for host, page, text in zip(batch["host"], batch["page"], batch["html"]):
-                found = Counter([0])  # stands for the page itself
-                for place, path, block in text_blocks(text):
-                    if place == "page":
-                        found[_token(path)] = 1
-                        found[_token(path, block)] += 1
-                rows += [(host, page, token, n) for token, n in found.items()]
-            yield pd.DataFrame(rows, columns=["host", "page", "token", "n"])
-
-    vectors = pages.mapInPandas(tokens, "host string, page long, token long, n int").groupBy("host", "token").agg(
-        F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("vector"))
-    # A host's template has at most as many tokens as two of its pages, as each is on half of them.
-    classes = vectors.groupBy("host", "pages", "vector").agg(F.collect_list("token").alias("tokens"))
+                found, words = Counter([0]), {}  # 0 stands for the page itself
+                for place, path, said, block in text_blocks(text):
+                    if place != "around":
+                        found[_token(path, said, "")] = 1
+                        found[token := _token(path, block)] += 1
+                        words[token] = block.count(" ") + 1
+                rows += [(host, page, token, n, words.get(token, 0)) for token, n in found.items()]
+            yield pd.DataFrame(rows, columns=["host", "page", "token", "n", "words"])
+
+    vectors = pages.mapInPandas(tokens, "host string, page long, token long, n int, words int").groupBy("host", "token").agg(
+        F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.max("words").alias("words")).where(F.col("pages") >= min_pages)
     of_host = vectors.where("token = 0").select("host", F.col("pages").alias("all_pages"))
-    valid = classes.join(of_host, "host").where((F.size("tokens") > 1) & (F.col("pages") >= F.greatest(F.lit(min_pages), share * F.col("all_pages"))))
-    return valid.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
+    # A host's template has at most as many tokens as two of its pages, as each is on half of them.
+    classes = vectors.join(of_host, "host").where(F.col("pages") >= share * F.col("all_pages")).groupBy("host", "pages", "vector").agg(
+        F.sum(F.greatest("words", F.lit(1))).alias("size"), F.collect_list(F.when(F.col("words") > 0, F.col("token"))).alias("texts"))
+    return classes.where("size > 1").groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("template"))
 
 
 def main_text(page: str, template: set[int]) -> str:
-    """The article of a page; without one, what fills the template's slots and isn't a menu or the like."""
-    blocks = list(text_blocks(page))
-    own = [text for place, _, text in blocks if place == "article"]
-    if not own:
-        own = [text for place, path, text in blocks if place == "page" and not (_token(path) in template and _token(path, text) in template)]
-    return " ".join(own)
+    """What fills the template's slots in the page's article, or without one, in the page.
+
+    An article that the template holds as a whole is either a fixed part of the
+    host's pages or one text under many addresses, so the longer of it and the rest
+    of the page is taken.
+    """
+    blocks = [(place, text, _token(path, text) in template) for place, path, _, text in text_blocks(page) if place != "around"]
+    article, own, rest = (" ".join(text for place, text, fixed in blocks if place == wanted and not (fixed and slots_only))
+                          for wanted, slots_only in (("article", False), ("article", True), ("page", True)))
+    return own or max(article, rest, key=len)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -175,6 +175,14 @@ def test_page_text_leaves_the_template_out(spark):
     assert found == {i: f"Story {i} & more text" for i in range(8)} | {90: "A bc d", 91: "", 92: ""}
 
 
+def test_template_inside_articles_is_left_out(spark):
+    page = "<body><main><article id=post-{0}><h1>Story {0}</h1><p>Read our other stories too</p><p>Text {0} of today</p><p>{1}</p><ul><li>Home<li>Shop</ul></article></main>"
+    pages = [(i, f"http://h/{i}", page.format(i, "English" if i % 4 else "French")) for i in range(12)]
+    pages += [(20 + i, f"http://copies/{i}", "<p>No. {}</p><article><h1>One text</h1><p>under many addresses".format(i)) for i in range(6)]
+    found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Story {i} Text {i} of today {'English' if i % 4 else 'French'}" for i in range(12)} | {20 + i: "One text under many addresses" for i in range(6)}
+
+
 def test_differing_paragraphs_are_recovered(spark):
     lines = [prose(i, 8) for i in range(60)]
     pairs = [("\n".join(lines), "\n".join(lines[:50] + ["new"])), ("\n".join(lines[:3]), "\n".join(lines[30:])), (None, ""), ("a", "a"), ("a", None)]
