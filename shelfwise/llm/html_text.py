@@ -21,7 +21,7 @@ HOST_PARTS = 64
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|iframe|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|([^<]+|<)", re.S | re.I)
-_NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"(?<![\w-])(class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 # Elements that stand in a line of text, so their tags don't end a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q",
@@ -30,7 +30,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn",
 VOID = {"area", "base", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that end an open one of the same name.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-# Elements, and words in class, id or role, of what surrounds an article or is put into it.
+# Elements, and words in class, id or role, of what surrounds an article.  Inside it, where headings and sections are named
+# after what they say, only elements and whole classes and roles count.
 AROUND = {"nav", "aside", "footer", "form", "head", "button", "select", "dialog", "menu", "navbar", "navigation", "sidebar", "ad", "ads",
           "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner", "cookie", "cookies", "consent", "notice",
           "notices", "alert", "popup", "modal", "newsletter", "subscribe", "comment", "comments", "disqus", "breadcrumb", "breadcrumbs",
@@ -73,8 +74,12 @@ def text_blocks(page: str) -> Iterator[tuple[str, str, str, str]]:
                 _, path, place, _ = open_[-1]
                 names, said = {name}, ""
                 if m[4]:
-                    said = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4]))
-                    names.update(re.split(r"[^a-z]+", said.lower()))
+                    given = [(key.lower(), a or b or c) for key, a, b, c in _NAMES.findall(m[4])]
+                    said = " ".join(value for _, value in given)
+                    if place == "article":
+                        names.update(word for key, value in given if key in ("class", "role") for word in value.lower().split())
+                    else:
+                        names.update(re.split(r"[^a-z]+", said.lower()))
                 if place != "around":
                     if names & AROUND or place == "page" and names & HEADER:
                         place = "around"

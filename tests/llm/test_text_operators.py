@@ -183,6 +183,12 @@ def test_template_inside_articles_is_left_out(spark):
     assert found == {i: f"Story {i} Text {i} of today {'English' if i % 4 else 'French'}" for i in range(12)} | {20 + i: "One text under many addresses" for i in range(6)}
 
 
+def test_sections_named_after_their_subject_stay():
+    page = ('<article><h2 id="search-algorithms">Search</h2><section id=related-work>Earlier work</section><div class="share-prices">Prices</div>'
+            '<p id="notice">Note</p><div class="box Related">Other stories</div><div role="search">Find</div><aside>Advert</aside><p>End</article>')
+    assert html_text.main_text(page, set()) == "Search Earlier work Prices Note End"
+
+
 def test_differing_paragraphs_are_recovered(spark):
     lines = [prose(i, 8) for i in range(60)]
     pairs = [("\n".join(lines), "\n".join(lines[:50] + ["new"])), ("\n".join(lines[:3]), "\n".join(lines[30:])), (None, ""), ("a", "a"), ("a", None)]
