@@ -1,8 +1,9 @@
-"""Passages that several documents share, found by content-defined chunks."""
+"""Passages that several documents share, found by content-defined chunks and extended to their exact ends."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -12,77 +13,156 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.stored import stored
 
-# A chunk has at least so many characters, and about CUT_EVERY more.
-MIN_CHUNK = 16
-CUT_EVERY = 32
 # Shared text counts from so many characters in a row: a long sentence, not a phrase or a licence line.
 MIN_SHARED = 120
+# A chunk is recognised by its first characters; the gear hash reaches as far.
+SEED = 32
 
 # One random number for each low byte of a code point.
 _GEAR = np.random.default_rng(20).integers(0, 1 << 32, 256, np.uint32)
 
 
-def chunk_ends(text: str) -> list[int]:
-    """Where the chunks of ``text`` end, in code points.
+def chunk_starts(text: str, min_shared: int = MIN_SHARED) -> list[int]:
+    """Where the chunks of ``text`` start, in code points.
 
     A gear hash rolls over the text: each step shifts it left and adds the
-    character's number, so it depends on the last 32 characters only.  A chunk
-    ends where the hash's top bits are zero, so an insertion moves the ends near
-    it and no others.
+    character's number, so it depends on the last ``SEED`` characters only.  Of
+    all seeds within ``min_shared`` characters, the one with the least hash starts
+    a chunk.  So any two texts that share so many characters have a chunk that
+    starts at the same place in them.
     """
-    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    if len(text) < min_shared:
+        return []
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     rolled = _GEAR[points & 255]
     for step in (1, 2, 4, 8, 16):  # the sum of 32 shifted numbers, doubled up
         rolled[step:] = rolled[step:] + (rolled[:-step] << np.uint32(step))
-    ends, last = [], 0
-    for end in (np.flatnonzero(rolled < (1 << 32) // CUT_EVERY) + 1).tolist():
-        if end - last >= MIN_CHUNK:
-            ends.append(end)
-            last = end
-    if last < len(text):
-        ends.append(len(text))
-    return ends
+    least = rolled[SEED - 1 :].astype(np.uint64) << np.uint64(32) | np.arange(len(text) - SEED + 1, dtype=np.uint64)
+    width, wanted = 1, min_shared - SEED + 1
+    while width < wanted:  # the least of ever wider windows
+        step = min(width, wanted - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return at[np.flatnonzero(np.diff(at, prepend=-1))].tolist()
 
 
-def chunked(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(id, nth, start, end, digest)`` of every chunk of every text."""
+def _digest(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
+
+
+def chunked(docs: DataFrame, min_shared: int) -> DataFrame:
+    """``(id, nth, start, seed, before)`` of every chunk of ``docs (id, text)``: digests of its seed and of the chunk before it."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for rows in (batch.iloc[i : i + 500] for i in range(0, len(batch), 500)):
-                ends = [chunk_ends(t) for t in rows["text"]]
-                starts = [[0, *e[:-1]] for e in ends]
-                n = [len(e) for e in ends]
+                starts = [chunk_starts(t, min_shared) for t in rows["text"]]
+                n = [len(s) for s in starts]
                 yield pd.DataFrame({
                     "id": np.repeat(rows["id"].to_numpy(), n),
                     "nth": np.concatenate([np.arange(k) for k in n]),
-                    "start": np.concatenate(starts), "end": np.concatenate(ends),
-                    "digest": np.array([xxhash.xxh64_intdigest(t[i:j].encode()) for t, s, e in zip(rows["text"], starts, ends) for i, j in zip(s, e)], np.uint64).view(np.int64),
+                    "start": np.concatenate([np.array(s, np.int64) for s in starts]),
+                    "seed": np.array([_digest(t[i : i + SEED]) for t, s in zip(rows["text"], starts) for i in s], np.int64),
+                    "before": np.array([_digest(t[i:j]) for t, s in zip(rows["text"], starts) for i, j in zip([0, *s], s)], np.int64),
                 })
 
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text != ''").mapInPandas(
-        cut, f"id {docs.schema[id_col].dataType.simpleString()}, nth int, start int, end int, digest long")
+    return docs.mapInPandas(cut, f"id {docs.schema['id'].dataType.simpleString()}, nth int, start int, seed long, before long")
+
+
+def _surroundings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
+    """``(id, start, end, left, right)``: up to ``reach`` characters on both sides of each of ``places (id, start, end)``."""
+    listed = places.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("places"))
+    found = docs.join(listed, "id").select("id", "text", F.explode("places").alias("at")).select("id", "text", "at.start", "at.end")
+    left = F.substring("text", F.greatest(F.col("start") - reach, F.lit(0)) + 1, F.least("start", F.lit(reach)))
+    return found.select("id", "start", "end", left.alias("left"), F.substring("text", F.col("end") + 1, F.lit(reach)).alias("right"))
+
+
+def _extended(matches: DataFrame) -> DataFrame:
+    """``matches`` with their ends moved out as far as the texts on both sides agree."""
+
+    def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            left = np.array([len(commonprefix((a[::-1], b[::-1]))) for a, b in zip(batch["left"], batch["first_left"])], np.int64)
+            right = np.array([len(commonprefix((a, b))) for a, b in zip(batch["right"], batch["first_right"])], np.int64)
+            yield pd.DataFrame({"id": batch["id"], "start": batch["start"] - left, "end": batch["end"] + right,
+                                "first_id": batch["first_id"], "first_start": batch["first_start"] - left})
+
+    id_type = matches.schema["id"].dataType.simpleString()
+    return matches.mapInPandas(extend, f"id {id_type}, start int, end int, first_id {id_type}, first_start int")
+
+
+def joined_parts(parts: list[tuple], min_shared: int) -> list[tuple]:
+    """``(start, end, first_id)`` of the passages that ``parts (own, start, end, first_id)`` of one text make up.
+
+    Parts that touch are one passage.  What is to stay (``own``) ends where a
+    passage of another document begins.
+    """
+    passages = {False: [], True: []}
+    for own, start, end, first_id in sorted(parts, key=lambda p: p[1]):
+        done = passages[own]
+        if done and start <= done[-1][1]:
+            done[-1] = (done[-1][0], max(end, done[-1][1]), min(first_id, done[-1][2]))
+        else:
+            done.append((start, end, first_id))
+    others, own = ([p for p in passages[k] if p[1] - p[0] >= min_shared] for k in (False, True))
+    stay = []
+    for start, end, first_id in own:
+        for low, high, _ in others:
+            if low < end and high > start:
+                if low > start:
+                    stay.append((start, low, first_id))
+                start = high
+        if start < end:
+            stay.append((start, end, first_id))
+    return others + stay
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_shared: int = MIN_SHARED) -> DataFrame:
     """``(id, start, end, first_id)``: parts of texts that occur in other documents too.
 
-    Chunks with a digest that several ids have are joined where they follow each
-    other; what reaches ``min_shared`` characters is returned, in code points.
-    ``first_id`` is the smallest id among the documents that share its chunks, so
-    it equals the row's own id where the passage is to stay.  Null and empty texts and rows
-    without an id share nothing; text repeated only within one id doesn't count.
+    Chunks whose seed several ids have are matched with the first document that has
+    it.  Matches that follow each other in both texts are joined and extended to
+    their exact ends; what then reaches ``min_shared`` characters (``SEED`` at least)
+    is returned, in code points.  ``first_id`` is the smallest id that a part of
+    the passage was matched with, so it equals the row's own id where the passage is
+    to stay.  Null and empty texts and rows without an id share nothing; text
+    repeated only within one id doesn't count.
     """
-    chunks = stored(chunked(docs, id_col, text_col), "chunks")
-    shared = chunks.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
-    held = chunks.join(shared.select("digest", "first_id"), "digest").distinct()
-    run = F.col("nth") - F.row_number().over(Window.partitionBy("id", "own").orderBy("nth"))
-    return (
-        held.withColumn("own", F.col("id") == F.col("first_id")).withColumn("run", run)
-        .groupBy("id", "own", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id"))
-        .where(F.col("end") - F.col("start") >= min_shared)
-        .select(F.col("id").alias(id_col), "start", "end", "first_id")
-    )
+    if min_shared < SEED:
+        raise ValueError(f"min_shared must be {SEED} at least")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text != ''")
+    chunks = stored(chunked(texts, min_shared), "chunks")
+    shared = chunks.groupBy("seed").agg(F.min(F.struct("id", "start", "before")).alias("first"), F.max("id").alias("last_id")).where("first.id < last_id")
+    held = chunks.join(shared, "seed").where("id != first.id").select(
+        "id", "nth", "start", F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start"), (F.col("before") == F.col("first.before")).alias("follows")).distinct()
+    in_text = Window.partitionBy("id").orderBy("nth", "start")
+    apart = F.col("start") - F.col("first_start")
+    goes_on = F.col("follows") & (F.lag("nth").over(in_text) == F.col("nth") - 1) & (F.lag("first_id").over(in_text) == F.col("first_id")) & (F.lag(apart).over(in_text) == apart)
+    runs = held.withColumn("new", F.when(goes_on, 0).otherwise(1)).withColumn("run", F.sum("new").over(in_text)).groupBy("id", "run").agg(
+        F.min("start").alias("start"), (F.max("start") + SEED).alias("end"), F.min("first_id").alias("first_id"), F.min("first_start").alias("first_start"))
+    runs = stored(runs.drop("run").withColumn("first_end", F.col("first_start") + F.col("end") - F.col("start")), "matches")
+
+    # A passage has a chunk's start in any min_shared characters, so its ends are no further from its outer seeds.
+    places = runs.select("id", "start", "end").union(runs.select("first_id", "first_start", "first_end"))
+    around = stored(_surroundings(texts, places, min_shared), "surroundings")
+    of_first = around.toDF("first_id", "first_start", "first_end", "first_left", "first_right")
+    exact = _extended(runs.join(around, ["id", "start", "end"]).join(of_first, ["first_id", "first_start", "first_end"]).select(
+        "id", "start", "end", "first_id", "first_start", "left", "right", "first_left", "first_right"))
+    parts = exact.select("id", F.explode(F.array(
+        F.struct(F.col("id").alias("of"), F.lit(False).alias("own"), "start", "end", "first_id"),
+        F.struct(F.col("first_id").alias("of"), F.lit(True).alias("own"), F.col("first_start").alias("start"), (F.col("first_start") + F.col("end") - F.col("start")).alias("end"), "first_id"),
+    )).alias("part")).select("part.*").groupBy("of", "own", "start").agg(F.max("end").alias("end"), F.min("first_id").alias("first_id"))
+
+    def join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(of, *p) for of, found in zip(batch["of"], batch["parts"])
+                    for p in joined_parts([(x["own"], x["start"], x["end"], x["first_id"]) for x in found], min_shared)]
+            yield pd.DataFrame(rows, columns=[id_col, "start", "end", "first_id"])
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    return parts.groupBy("of").agg(F.collect_list(F.struct("own", "start", "end", "first_id")).alias("parts")).mapInPandas(
+        join_up, f"{id_col} {id_type}, start int, end int, first_id {id_type}")
 
 
 def without_repeats(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

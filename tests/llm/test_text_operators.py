@@ -144,6 +144,14 @@ def test_shared_passages_are_found_and_cut(spark):
     assert {i: kept[i] for i in (0, 1, 2, 3, 5)} == {i: texts[i] for i in (0, 1, 2, 3, 5)}
 
 
+def test_every_shared_passage_is_found_to_its_ends(spark):
+    copied = [prose(100 + i, 60)[: 120 + 5 * i] for i in range(40)]
+    texts = [f"{prose(200 + i, 30)}<{p}>{prose(300 + i, 30)}" for i, p in enumerate(copied)]
+    texts += [f"{prose(400 + i, 30)}[{p}]{prose(500 + i, 30)}" for i, p in enumerate(copied)]
+    found = {(r.doc_id, r.first_id): texts[r.doc_id][r.start : r.end] for r in chunks.shared_passages(documents(spark, texts)).collect()}
+    assert found == {(i + k, i): p for i, p in enumerate(copied) for k in (0, 40)}
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "http://a/é b", "<p>x</p>"), (2, None, "<p>x</p>"), (3, "http://c", None), (4, "http://d", ""), (5, "http://e", "ü" * 9)]
     out = str(tmp_path / "packages")
