@@ -11,6 +11,11 @@ from shelfwise.llm import byte_bpe, decontamination, language, personal_data, si
 from shelfwise.llm.stored import stored
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` that tells rows apart where ids are missing or repeated; stored, so that it stays the same."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed_documents")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is recognised; texts without a letter go."""
     found = language.identify(docs, language.fit(docs.where(~language.held_out())))
@@ -18,15 +23,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of every group of near-duplicates, the document with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Of every group of near-duplicates, one row: that with the smallest id, or any if none has an id."""
+    keyed = with_row_keys(docs)
+    groups = simhash.near_duplicates(keyed, "row_key").join(keyed.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a passage of ``benchmark``."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs)
+    leaks = decontamination.find_leaks(keyed, spark.read.parquet(f"{folder}/benchmark.parquet"), "row_key")
+    return keyed.join(leaks.select("row_key").distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
