@@ -135,16 +135,16 @@ def write_packages(pages: DataFrame, out: str, id_col: str = "page_id", url_col:
     """Write a WARC record for every row of ``pages`` to ZIP packages in the new folder ``out``.
 
     Of rows with the same payload of at least ``min_bytes``, the one with the
-    largest id is the response, and the others revisit it.  Null html is an
-    empty payload.  Rows that repeat the response's id are responses too, and so
+    largest id is the response, and the others revisit it.  An id may have several
+    payloads, each a record of its own.  Null html is an empty payload.  Rows that repeat the response's id are responses too, and so
     are rows without an id, as nothing could tell them from each other.
     """
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     same = pages.select(F.col(id_col).alias("id"), F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size")).where(F.col("size") >= min_bytes)
     same = stored(same.where("id is not null"), "payload_digests")
     originals = same.groupBy("digest").agg(F.max("id").alias("original"), F.min("id").alias("least")).where("least < original")
-    revisits = same.join(originals, "digest").where("id < original").select("id", F.col("original").cast("string").alias("original")).distinct()
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload")).join(revisits, "id", "left")
+    revisits = same.join(originals, "digest").where("id < original").select("id", "digest", F.col("original").cast("string").alias("original")).distinct()
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"), F.sha1(payload).alias("digest")).join(revisits, ["id", "digest"], "left")
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         records, size = [], 0

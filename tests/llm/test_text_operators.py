@@ -163,6 +163,15 @@ def test_archives_round_trip(spark, tmp_path):
     assert found["1"].payload_digest == found["2"].payload_digest == warc.payload_digest(b"<p>x</p>")
 
 
+def test_archives_keep_every_payload_of_an_id(spark, tmp_path):
+    rows = [(1, "http://a", "old"), (1, "http://a", "new"), (2, "http://b", "new"), (3, "http://c", "x"), (3, "http://c", "y"), (4, "http://d", "x"), (5, "http://e", "y")]
+    out = str(tmp_path / "packages")
+    warc.write_packages(spark.createDataFrame(rows, "page_id long, url string, html string"), out)
+    found = sorted((r.record_id[10:-1], r.payload_digest, r.refers_to and r.refers_to[10:-1], r.payload and bytes(r.payload).decode()) for r in warc.read_packages(spark, out).collect())
+    original = {(1, "new"): "2", (3, "x"): "4", (3, "y"): "5"}
+    assert found == sorted((str(i), warc.payload_digest(t.encode()), original.get((i, t)), None if (i, t) in original else t) for i, _, t in rows)
+
+
 def test_zip64_members_are_located():
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as z:
