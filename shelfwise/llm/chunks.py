@@ -1,14 +1,19 @@
-"""Passages that several documents share, found by content-defined chunks and extended to their exact ends."""
+"""Passages that several documents share, found by content-defined chunks.
+
+Chunks start where a rolling hash of the text is least, so copies of a passage are
+cut alike wherever they stand.  The digests of their starts bring together the places
+that may share text, and there every stretch of the wanted length is compared.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.stored import stored
@@ -18,6 +23,9 @@ MIN_SHARED = 120
 # A chunk is recognised by its first characters; the gear hash reaches as far.
 SEED = 32
 
+# Places with the same chunk start that one task compares at once; the stretches around more frequent ones are grouped by digest.
+BLOCK = 20_000
+
 # One random number for each low byte of a code point.
 _GEAR = np.random.default_rng(20).integers(0, 1 << 32, 256, np.uint32)
 
@@ -52,44 +60,118 @@ def _digest(text: str) -> int:
 
 
 def chunked(docs: DataFrame, min_shared: int) -> DataFrame:
-    """``(id, nth, start, seed, before)`` of every chunk of ``docs (id, text)``: digests of its seed and of the chunk before it."""
+    """``(id, start, seed)`` of every chunk of ``docs (id, text)``; ``seed`` is the digest of its first characters."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for rows in (batch.iloc[i : i + 500] for i in range(0, len(batch), 500)):
                 starts = [chunk_starts(t, min_shared) for t in rows["text"]]
-                n = [len(s) for s in starts]
                 yield pd.DataFrame({
-                    "id": np.repeat(rows["id"].to_numpy(), n),
-                    "nth": np.concatenate([np.arange(k) for k in n]),
+                    "id": np.repeat(rows["id"].to_numpy(), [len(s) for s in starts]),
                     "start": np.concatenate([np.array(s, np.int64) for s in starts]),
                     "seed": np.array([_digest(t[i : i + SEED]) for t, s in zip(rows["text"], starts) for i in s], np.int64),
-                    "before": np.array([_digest(t[i:j]) for t, s in zip(rows["text"], starts) for i, j in zip([0, *s], s)], np.int64),
                 })
 
-    return docs.mapInPandas(cut, f"id {docs.schema['id'].dataType.simpleString()}, nth int, start int, seed long, before long")
+    return docs.mapInPandas(cut, f"id {docs.schema['id'].dataType.simpleString()}, start int, seed long")
 
 
-def _surroundings(docs: DataFrame, places: DataFrame, reach: int) -> DataFrame:
-    """``(id, start, end, left, right)``: up to ``reach`` characters on both sides of each of ``places (id, start, end)``."""
-    listed = places.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("places"))
-    found = docs.join(listed, "id").select("id", "text", F.explode("places").alias("at")).select("id", "text", "at.start", "at.end")
-    left = F.substring("text", F.greatest(F.col("start") - reach, F.lit(0)) + 1, F.least("start", F.lit(reach)))
-    return found.select("id", "start", "end", left.alias("left"), F.substring("text", F.col("end") + 1, F.lit(reach)).alias("right"))
+def _surroundings(texts: DataFrame, places: DataFrame, min_shared: int) -> DataFrame:
+    """``(seed, id, start, around)``: for each of ``places (id, start, seed)``, all text that a stretch of ``min_shared`` characters over its seed can reach.
 
+    ``start`` is where that text starts.
+    """
+    listed = places.groupBy("id").agg(F.collect_list(F.struct("start", "seed")).alias("places"))  # fewer than the text has characters
 
-def _extended(matches: DataFrame) -> DataFrame:
-    """``matches`` with their ends moved out as far as the texts on both sides agree."""
-
-    def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def taken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left = np.array([len(commonprefix((a[::-1], b[::-1]))) for a, b in zip(batch["left"], batch["first_left"])], np.int64)
-            right = np.array([len(commonprefix((a, b))) for a, b in zip(batch["right"], batch["first_right"])], np.int64)
-            yield pd.DataFrame({"id": batch["id"], "start": batch["start"] - left, "end": batch["end"] + right,
-                                "first_id": batch["first_id"], "first_start": batch["first_start"] - left})
+            for row in range(batch.num_rows):
+                text, own = batch.column(1)[row].as_py(), batch.column(2)[row].values
+                starts = np.maximum(own.field(0).to_numpy() - (min_shared - SEED), 0)
+                around = [text[i : j + min_shared] for i, j in zip(starts.tolist(), own.field(0).to_pylist())]
+                yield pa.RecordBatch.from_arrays([own.field(1), pa.repeat(batch.column(0)[row], len(own)), pa.array(starts, pa.int32()), pa.array(around, pa.string())],
+                                                 ["seed", "id", "start", "around"])
+
+    return texts.join(listed, "id").select("id", "text", "places").mapInArrow(taken, f"seed long, id {texts.schema['id'].dataType.simpleString()}, start int, around string")
+
+
+def stretch_digests(points: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit digest of every stretch of ``length`` code points, put together from stretches of powers of two."""
+    part = (points.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    part ^= part >> np.uint64(29)
+    factor, size, found, done = 0xD1342543DE82EF95, 1, None, 0
+    while True:
+        if length & size:
+            found = part if found is None else found[: len(part) - done] * np.uint64(factor) + part[done:]
+            done += size
+        if done == length:
+            return found
+        part = part[:-size] * np.uint64(factor) + part[size:]
+        factor, size = factor * factor % (1 << 64), size * 2
+
+
+def _stretches(around: list[str], starts: np.ndarray, min_shared: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start in the document, and digest of every stretch of ``min_shared`` characters in the texts ``around``."""
+    sizes = np.fromiter(map(len, around), np.int64, len(around))
+    digests = stretch_digests(np.frombuffer("".join(around).encode("utf-32-le", "surrogatepass"), np.uint32), min_shared)
+    n = np.maximum(sizes - min_shared + 1, 0)
+    row = np.repeat(np.arange(len(around)), n)
+    nth = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+    return row, starts[row] + nth, digests[(np.cumsum(sizes) - sizes)[row] + nth]
+
+
+def _shared_in_block(rows: pd.DataFrame, min_shared: int) -> pd.DataFrame:
+    """``(id, start, end, first_id)``: what the places ``rows (id, start, around)`` share with another id among them."""
+    row, start, digest = _stretches(list(rows["around"]), rows["start"].to_numpy(), min_shared)
+    ids, code = np.unique(rows["id"].to_numpy(), return_inverse=True)
+    order = np.argsort(digest)
+    classes = np.flatnonzero(np.diff(digest[order], prepend=~digest[order[:1]]))
+    held = code[row[order]]
+    first, last = np.minimum.reduceat(held, classes), np.maximum.reduceat(held, classes)
+    sizes = np.diff(classes, append=len(order))
+    first_of, shared = np.empty(len(order), np.int64), np.empty(len(order), bool)
+    first_of[order], shared[order] = np.repeat(first, sizes), np.repeat(first != last, sizes)
+
+    at = np.flatnonzero(shared)
+    goes_on = (np.diff(at, prepend=-2) == 1) & (np.diff(row[at], prepend=-1) == 0) & (np.diff(first_of[at], prepend=-1) == 0)
+    begins = np.flatnonzero(~goes_on)
+    ends = np.append(begins[1:], len(at))[: len(begins)] - 1
+    return pd.DataFrame({"id": ids[code[row[at[begins]]]], "start": start[at[begins]], "end": start[at[ends]] + min_shared, "first_id": ids[first_of[at[begins]]]})
+
+
+def _shared_by_few(places: DataFrame, min_shared: int) -> DataFrame:
+    """``(id, start, end, first_id)`` of the shared stretches around seeds with at most ``BLOCK`` places."""
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, n = [], 0
+        for batch in batches:
+            for begin in range(0, len(batch), BLOCK):
+                waiting.append(batch.iloc[begin : begin + BLOCK])
+                n += len(waiting[-1])
+                if n >= BLOCK:
+                    rows = pd.concat(waiting)
+                    whole = int(np.searchsorted(rows["seed"].to_numpy(), rows["seed"].iloc[-1]))  # the last seed may go on
+                    if whole:
+                        yield _shared_in_block(rows.iloc[:whole], min_shared)
+                    waiting, n = [rows.iloc[whole:]], len(rows) - whole
+        if n:
+            yield _shared_in_block(pd.concat(waiting), min_shared)
+
+    id_type = places.schema["id"].dataType.simpleString()
+    return places.repartition("seed").sortWithinPartitions("seed").mapInPandas(compared, f"id {id_type}, start int, end int, first_id {id_type}")
+
+
+def _shared_by_many(places: DataFrame, min_shared: int) -> DataFrame:
+    """The same around seeds with any number of places: every stretch is a row, so frequent ones are combined before they are exchanged."""
+
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for rows in (batch.iloc[i : i + BLOCK] for i in range(0, len(batch), BLOCK)):
+                row, start, digest = _stretches(list(rows["around"]), rows["start"].to_numpy(), min_shared)
+                yield pd.DataFrame({"id": rows["id"].to_numpy()[row], "start": start, "digest": digest.view(np.int64)})
 
-    id_type = matches.schema["id"].dataType.simpleString()
-    return matches.mapInPandas(extend, f"id {id_type}, start int, end int, first_id {id_type}, first_start int")
+    stretches = places.mapInPandas(spread, f"id {places.schema['id'].dataType.simpleString()}, start int, digest long")
+    shared = stretches.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
+    return stretches.join(shared, "digest").select("id", "start", (F.col("start") + min_shared).alias("end"), "first_id").distinct()
 
 
 def joined_parts(parts: list[tuple], min_shared: int) -> list[tuple]:
@@ -121,47 +203,34 @@ def joined_parts(parts: list[tuple], min_shared: int) -> list[tuple]:
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_shared: int = MIN_SHARED) -> DataFrame:
     """``(id, start, end, first_id)``: parts of texts that occur in other documents too.
 
-    Chunks whose seed several ids have are matched with the first document that has
-    it.  Matches that follow each other in both texts are joined and extended to
-    their exact ends; what then reaches ``min_shared`` characters (``SEED`` at least)
-    is returned, in code points.  ``first_id`` is the smallest id that a part of
-    the passage was matched with, so it equals the row's own id where the passage is
-    to stay.  Null and empty texts and rows without an id share nothing; text
-    repeated only within one id doesn't count.
+    A character belongs to a passage if it lies in ``min_shared`` characters in a
+    row (``SEED`` at least) that a document of another id has as well, whichever it
+    is.  ``start`` and ``end`` count code points.  ``first_id`` is the smallest id that has
+    a part of the passage, so it equals the row's own id where the passage is to stay.
+    Null and empty texts and rows without an id share nothing; text repeated only
+    within one id doesn't count.
     """
     if min_shared < SEED:
         raise ValueError(f"min_shared must be {SEED} at least")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text != ''")
     chunks = stored(chunked(texts, min_shared), "chunks")
-    shared = chunks.groupBy("seed").agg(F.min(F.struct("id", "start", "before")).alias("first"), F.max("id").alias("last_id")).where("first.id < last_id")
-    held = chunks.join(shared, "seed").where("id != first.id").select(
-        "id", "nth", "start", F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start"), (F.col("before") == F.col("first.before")).alias("follows")).distinct()
-    in_text = Window.partitionBy("id").orderBy("nth", "start")
-    apart = F.col("start") - F.col("first_start")
-    goes_on = F.col("follows") & (F.lag("nth").over(in_text) == F.col("nth") - 1) & (F.lag("first_id").over(in_text) == F.col("first_id")) & (F.lag(apart).over(in_text) == apart)
-    runs = held.withColumn("new", F.when(goes_on, 0).otherwise(1)).withColumn("run", F.sum("new").over(in_text)).groupBy("id", "run").agg(
-        F.min("start").alias("start"), (F.max("start") + SEED).alias("end"), F.min("first_id").alias("first_id"), F.min("first_start").alias("first_start"))
-    runs = stored(runs.drop("run").withColumn("first_end", F.col("first_start") + F.col("end") - F.col("start")), "matches")
-
-    # A passage has a chunk's start in any min_shared characters, so its ends are no further from its outer seeds.
-    places = runs.select("id", "start", "end").union(runs.select("first_id", "first_start", "first_end"))
-    around = stored(_surroundings(texts, places, min_shared), "surroundings")
-    of_first = around.toDF("first_id", "first_start", "first_end", "first_left", "first_right")
-    exact = _extended(runs.join(around, ["id", "start", "end"]).join(of_first, ["first_id", "first_start", "first_end"]).select(
-        "id", "start", "end", "first_id", "first_start", "left", "right", "first_left", "first_right"))
-    parts = exact.select("id", F.explode(F.array(
-        F.struct(F.col("id").alias("of"), F.lit(False).alias("own"), "start", "end", "first_id"),
-        F.struct(F.col("first_id").alias("of"), F.lit(True).alias("own"), F.col("first_start").alias("start"), (F.col("first_start") + F.col("end") - F.col("start")).alias("end"), "first_id"),
-    )).alias("part")).select("part.*").groupBy("of", "own", "start").agg(F.max("end").alias("end"), F.min("first_id").alias("first_id"))
+    seeds = stored(chunks.groupBy("seed").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("n")).where("first_id < last_id").select("seed", "n"), "shared_seeds")
+
+    def places(frequency: str) -> DataFrame:
+        return _surroundings(texts, chunks.join(seeds.where(frequency), "seed"), min_shared)
+
+    parts = _shared_by_few(places(f"n <= {BLOCK}"), min_shared)
+    if not seeds.where(f"n > {BLOCK}").isEmpty():
+        parts = parts.union(_shared_by_many(places(f"n > {BLOCK}"), min_shared))
 
     def join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(of, *p) for of, found in zip(batch["of"], batch["parts"])
-                    for p in joined_parts([(x["own"], x["start"], x["end"], x["first_id"]) for x in found], min_shared)]
+            rows = [(own_id, *p) for own_id, found in zip(batch["id"], batch["parts"])
+                    for p in joined_parts([(x["first_id"] == own_id, x["start"], x["end"], x["first_id"]) for x in found], min_shared)]
             yield pd.DataFrame(rows, columns=[id_col, "start", "end", "first_id"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return parts.groupBy("of").agg(F.collect_list(F.struct("own", "start", "end", "first_id")).alias("parts")).mapInPandas(
+    return parts.groupBy("id").agg(F.collect_list(F.struct("start", "end", "first_id")).alias("parts")).mapInPandas(
         join_up, f"{id_col} {id_type}, start int, end int, first_id {id_type}")
 
 
