@@ -1,8 +1,8 @@
 """Passages that several documents share, found by content-defined chunks.
 
-Chunks start where a rolling hash of the text is least, so copies of a passage are
-cut alike wherever they stand.  The digests of their starts bring together the places
-that may share text, and there every stretch of the wanted length is compared.
+Chunks form around the places where a rolling hash of the text is least, so copies of
+a passage are cut alike wherever they stand.  Digests bring together the chunks that
+may share text, and there every stretch of the wanted length is compared.
 """
 
 from __future__ import annotations
@@ -20,27 +20,27 @@ from shelfwise.llm.stored import stored
 
 # Shared text counts from so many characters in a row: a long sentence, not a phrase or a licence line.
 MIN_SHARED = 120
-# A chunk is recognised by its first characters; the gear hash reaches as far.
+# A chunk is recognised by so many characters; the gear hash reaches as far.
 SEED = 32
 
-# Places with the same chunk start that one task compares at once; the stretches around more frequent ones are grouped by digest.
+# Chunks with the same seed that one task compares at once; the stretches of more frequent ones are grouped by digest.
 BLOCK = 20_000
 
 # One random number for each low byte of a code point.
 _GEAR = np.random.default_rng(20).integers(0, 1 << 32, 256, np.uint32)
 
 
-def chunk_starts(text: str, min_shared: int = MIN_SHARED) -> list[int]:
-    """Where the chunks of ``text`` start, in code points.
+def chunk_bounds(text: str, min_shared: int = MIN_SHARED) -> tuple[list[int], list[int], list[int]]:
+    """The seed, start and end of every chunk of ``text``, in code points.
 
     A gear hash rolls over the text: each step shifts it left and adds the
-    character's number, so it depends on the last ``SEED`` characters only.  Of
-    all seeds within ``min_shared`` characters, the one with the least hash starts
-    a chunk.  So any two texts that share so many characters have a chunk that
-    starts at the same place in them.
+    character's number, so it depends on the last ``SEED`` characters only.  Each
+    stretch of ``min_shared`` characters goes to that of its seeds with the least
+    hash, and the stretches of one seed make up a chunk.  So chunks vary in length
+    and overlap, and a stretch that two texts share lies in chunks with equal seeds.
     """
     if len(text) < min_shared:
-        return []
+        return [], [], []
     points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     rolled = _GEAR[points & 255]
     for step in (1, 2, 4, 8, 16):  # the sum of 32 shifted numbers, doubled up
@@ -52,7 +52,8 @@ def chunk_starts(text: str, min_shared: int = MIN_SHARED) -> list[int]:
         least = np.minimum(least[:-step], least[step:])
         width += step
     at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    return at[np.flatnonzero(np.diff(at, prepend=-1))].tolist()
+    starts = np.flatnonzero(np.diff(at, prepend=-1))
+    return at[starts].tolist(), starts.tolist(), (np.append(starts[1:], len(at)) - 1 + min_shared).tolist()
 
 
 def _digest(text: str) -> int:
@@ -60,38 +61,34 @@ def _digest(text: str) -> int:
 
 
 def chunked(docs: DataFrame, min_shared: int) -> DataFrame:
-    """``(id, start, seed)`` of every chunk of ``docs (id, text)``; ``seed`` is the digest of its first characters."""
+    """``(id, start, end, seed)`` of every chunk of ``docs (id, text)``, with the digest of its seed."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for rows in (batch.iloc[i : i + 500] for i in range(0, len(batch), 500)):
-                starts = [chunk_starts(t, min_shared) for t in rows["text"]]
+                bounds = [chunk_bounds(t, min_shared) for t in rows["text"]]
                 yield pd.DataFrame({
-                    "id": np.repeat(rows["id"].to_numpy(), [len(s) for s in starts]),
-                    "start": np.concatenate([np.array(s, np.int64) for s in starts]),
-                    "seed": np.array([_digest(t[i : i + SEED]) for t, s in zip(rows["text"], starts) for i in s], np.int64),
+                    "id": np.repeat(rows["id"].to_numpy(), [len(seeds) for seeds, _, _ in bounds]),
+                    "start": np.concatenate([np.array(starts, np.int64) for _, starts, _ in bounds]),
+                    "end": np.concatenate([np.array(ends, np.int64) for _, _, ends in bounds]),
+                    "seed": np.array([_digest(t[i : i + SEED]) for t, (seeds, _, _) in zip(rows["text"], bounds) for i in seeds], np.int64),
                 })
 
-    return docs.mapInPandas(cut, f"id {docs.schema['id'].dataType.simpleString()}, start int, seed long")
+    return docs.mapInPandas(cut, f"id {docs.schema['id'].dataType.simpleString()}, start int, end int, seed long")
 
 
-def _surroundings(texts: DataFrame, places: DataFrame, min_shared: int) -> DataFrame:
-    """``(seed, id, start, around)``: for each of ``places (id, start, seed)``, all text that a stretch of ``min_shared`` characters over its seed can reach.
-
-    ``start`` is where that text starts.
-    """
-    listed = places.groupBy("id").agg(F.collect_list(F.struct("start", "seed")).alias("places"))  # fewer than the text has characters
+def _with_texts(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(seed, id, start, chunk)``: the text of every chunk in the lists of ``places (id, chunks)``."""
 
     def taken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 text, own = batch.column(1)[row].as_py(), batch.column(2)[row].values
-                starts = np.maximum(own.field(0).to_numpy() - (min_shared - SEED), 0)
-                around = [text[i : j + min_shared] for i, j in zip(starts.tolist(), own.field(0).to_pylist())]
-                yield pa.RecordBatch.from_arrays([own.field(1), pa.repeat(batch.column(0)[row], len(own)), pa.array(starts, pa.int32()), pa.array(around, pa.string())],
-                                                 ["seed", "id", "start", "around"])
+                seeds, starts, ends = (own.field(name) for name in ("seed", "start", "end"))
+                chunks = pa.array([text[i:j] for i, j in zip(starts.to_pylist(), ends.to_pylist())], pa.string())
+                yield pa.RecordBatch.from_arrays([seeds, pa.repeat(batch.column(0)[row], len(own)), starts, chunks], ["seed", "id", "start", "chunk"])
 
-    return texts.join(listed, "id").select("id", "text", "places").mapInArrow(taken, f"seed long, id {texts.schema['id'].dataType.simpleString()}, start int, around string")
+    return texts.join(places, "id").select("id", "text", "chunks").mapInArrow(taken, f"seed long, id {texts.schema['id'].dataType.simpleString()}, start int, chunk string")
 
 
 def stretch_digests(points: np.ndarray, length: int) -> np.ndarray:
@@ -109,19 +106,19 @@ def stretch_digests(points: np.ndarray, length: int) -> np.ndarray:
         factor, size = factor * factor % (1 << 64), size * 2
 
 
-def _stretches(around: list[str], starts: np.ndarray, min_shared: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, start in the document, and digest of every stretch of ``min_shared`` characters in the texts ``around``."""
-    sizes = np.fromiter(map(len, around), np.int64, len(around))
-    digests = stretch_digests(np.frombuffer("".join(around).encode("utf-32-le", "surrogatepass"), np.uint32), min_shared)
-    n = np.maximum(sizes - min_shared + 1, 0)
-    row = np.repeat(np.arange(len(around)), n)
+def _stretches(chunks: list[str], starts: np.ndarray, min_shared: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, start in the document, and digest of every stretch of ``min_shared`` characters in ``chunks``."""
+    sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
+    digests = stretch_digests(np.frombuffer("".join(chunks).encode("utf-32-le", "surrogatepass"), np.uint32), min_shared)
+    n = sizes - min_shared + 1
+    row = np.repeat(np.arange(len(chunks)), n)
     nth = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
     return row, starts[row] + nth, digests[(np.cumsum(sizes) - sizes)[row] + nth]
 
 
 def _shared_in_block(rows: pd.DataFrame, min_shared: int) -> pd.DataFrame:
-    """``(id, start, end, first_id)``: what the places ``rows (id, start, around)`` share with another id among them."""
-    row, start, digest = _stretches(list(rows["around"]), rows["start"].to_numpy(), min_shared)
+    """``(id, start, end, first_id)``: what the chunks ``rows (id, start, chunk)`` share with another id among them."""
+    row, start, digest = _stretches(list(rows["chunk"]), rows["start"].to_numpy(), min_shared)
     ids, code = np.unique(rows["id"].to_numpy(), return_inverse=True)
     order = np.argsort(digest)
     classes = np.flatnonzero(np.diff(digest[order], prepend=~digest[order[:1]]))
@@ -138,8 +135,8 @@ def _shared_in_block(rows: pd.DataFrame, min_shared: int) -> pd.DataFrame:
     return pd.DataFrame({"id": ids[code[row[at[begins]]]], "start": start[at[begins]], "end": start[at[ends]] + min_shared, "first_id": ids[first_of[at[begins]]]})
 
 
-def _shared_by_few(places: DataFrame, min_shared: int) -> DataFrame:
-    """``(id, start, end, first_id)`` of the shared stretches around seeds with at most ``BLOCK`` places."""
+def _shared_by_few(chunks: DataFrame, min_shared: int) -> DataFrame:
+    """``(id, start, end, first_id)`` of the stretches that ``chunks`` share, for seeds with at most ``BLOCK`` chunks."""
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, n = [], 0
@@ -156,22 +153,22 @@ def _shared_by_few(places: DataFrame, min_shared: int) -> DataFrame:
         if n:
             yield _shared_in_block(pd.concat(waiting), min_shared)
 
-    id_type = places.schema["id"].dataType.simpleString()
-    return places.repartition("seed").sortWithinPartitions("seed").mapInPandas(compared, f"id {id_type}, start int, end int, first_id {id_type}")
+    id_type = chunks.schema["id"].dataType.simpleString()
+    return chunks.repartition("seed").sortWithinPartitions("seed").mapInPandas(compared, f"id {id_type}, start int, end int, first_id {id_type}")
 
 
-def _shared_by_many(places: DataFrame, min_shared: int) -> DataFrame:
-    """The same around seeds with any number of places: every stretch is a row, so frequent ones are combined before they are exchanged."""
+def _shared_by_many(chunks: DataFrame, min_shared: int) -> DataFrame:
+    """The same for seeds with any number of chunks: every stretch is a row, so frequent ones are combined before they are exchanged."""
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for rows in (batch.iloc[i : i + BLOCK] for i in range(0, len(batch), BLOCK)):
-                row, start, digest = _stretches(list(rows["around"]), rows["start"].to_numpy(), min_shared)
+                row, start, digest = _stretches(list(rows["chunk"]), rows["start"].to_numpy(), min_shared)
                 yield pd.DataFrame({"id": rows["id"].to_numpy()[row], "start": start, "digest": digest.view(np.int64)})
 
-    stretches = places.mapInPandas(spread, f"id {places.schema['id'].dataType.simpleString()}, start int, digest long")
+    stretches = chunks.mapInPandas(spread, f"id {chunks.schema['id'].dataType.simpleString()}, start int, digest long")
     shared = stretches.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
-    return stretches.join(shared, "digest").select("id", "start", (F.col("start") + min_shared).alias("end"), "first_id").distinct()
+    return stretches.join(shared, "digest").select("id", "start", (F.col("start") + min_shared).alias("end"), "first_id")
 
 
 def joined_parts(parts: list[tuple], min_shared: int) -> list[tuple]:
@@ -214,14 +211,13 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         raise ValueError(f"min_shared must be {SEED} at least")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null and text != ''")
     chunks = stored(chunked(texts, min_shared), "chunks")
-    seeds = stored(chunks.groupBy("seed").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("n")).where("first_id < last_id").select("seed", "n"), "shared_seeds")
-
-    def places(frequency: str) -> DataFrame:
-        return _surroundings(texts, chunks.join(seeds.where(frequency), "seed"), min_shared)
-
-    parts = _shared_by_few(places(f"n <= {BLOCK}"), min_shared)
-    if not seeds.where(f"n > {BLOCK}").isEmpty():
-        parts = parts.union(_shared_by_many(places(f"n > {BLOCK}"), min_shared))
+    seeds = chunks.groupBy("seed").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("n")).where("first_id < last_id")
+    # A document's list is shorter than its text.
+    places = stored(chunks.join(seeds.select("seed", (F.col("n") > BLOCK).alias("frequent")), "seed").groupBy("id", "frequent").agg(
+        F.collect_list(F.struct("seed", "start", "end")).alias("chunks")), "shared_chunks")
+    parts = _shared_by_few(_with_texts(places.where("not frequent"), texts), min_shared)
+    if not places.where("frequent").isEmpty():
+        parts = parts.union(_shared_by_many(_with_texts(places.where("frequent"), texts), min_shared))
 
     def join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
