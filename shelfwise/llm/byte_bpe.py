@@ -1,9 +1,10 @@
 """Byte-level BPE over a corpus: each distinct word is encoded once.
 
 Texts are cut where a split pattern for words always cuts, before a space that
-ends no run of white space.  The pieces of a block of documents are numbered;
-only its distinct pieces travel to the task that encodes them, and their token
-ids travel back to the block, where the numbers put them in place.
+ends no run of white space.  The words of a block of documents are numbered and its
+distinct words travel to the task that looks after their bucket.  All copies of a word
+share a bucket, so it is encoded there once for the whole corpus.  The token ids travel
+back to the block, where the numbers put them in place.
 """
 
 from __future__ import annotations
@@ -13,8 +14,6 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,9 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Characters of the texts that number their words together.
-BLOCK_CHARS = 8_000_000
-# Pieces put together at once when a block's ids are laid out.
-LAYOUT_PIECES = 500_000
+BLOCK_CHARS = 2_000_000
 
 # A space inside or at the end of a run of white space belongs to that run's token.
 _RUN = regex.compile(r"\s (?!\S)")
@@ -69,6 +66,18 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
+class _TokensOfWords(dict):
+    """The packed token ids of every word asked for, each encoded when it first comes up."""
+
+    def __init__(self, coder: tiktoken.Encoding):
+        super().__init__()
+        self.encode = coder.encode_ordinary
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = np.array(self.encode(word), "<u4").tobytes()
+        return ids
+
+
 def _lay_out(codes: np.ndarray, starts: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """The token ids of the pieces ``codes``, one piece after another."""
     n = counts[codes]
@@ -99,62 +108,49 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
             codes = [np.fromiter(map(number.__getitem__, pieces(text) if text else ()), np.uint32) for text in rows["text"]]
             words = list(number)
             bucket = np.fromiter((zlib.crc32(w.encode()) for w in words), np.uint32, len(words)) % n_buckets
+            # Words are numbered bucket by bucket, so the first number of a bucket gives all of its words'.
             order = np.argsort(bucket, kind="stable")
+            place = np.empty(len(order), np.uint32)
+            place[order] = np.arange(len(order), dtype=np.uint32)
             cuts = np.searchsorted(bucket[order], np.arange(n_buckets + 1))
-            parts = [(b, order[i:j]) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
-            own_words = [[words[k] for k in own] for _, own in parts]
+            parts = [(b, i, [words[k] for k in order[i:j]]) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
             yield pd.DataFrame({
-                "key": [b for b, _ in parts] + [block],
+                "key": [b for b, _, _ in parts] + [block],
                 "block": block,
-                "numbers": [_pack(np.diff(own, prepend=0)) for _, own in parts] + [_pack(np.concatenate(codes))],
-                "lengths": [_pack(np.fromiter(map(len, own), np.uint32)) for own in own_words] + [_pack(np.fromiter(map(len, codes), np.uint32))],
-                "words": [zstandard.compress("".join(own).encode()) for own in own_words] + [None],
+                "first": [i for _, i, _ in parts] + [0],
+                "lengths": [_pack(np.fromiter(map(len, own), np.uint32)) for _, _, own in parts] + [_pack(np.fromiter(map(len, codes), np.uint32))],
+                "content": [zstandard.compress("".join(own).encode()) for _, _, own in parts] + [_pack(place[np.concatenate(codes)])],
                 "ids": [None] * len(parts) + [list(rows["id"])],
             })
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=vocabulary.value, special_tokens={})
-        once = lru_cache(1 << 16)(coder.encode_ordinary)
+        tokens_of = _TokensOfWords(tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=vocabulary.value, special_tokens={}))
         for batch in batches:
-            for row in batch[batch["words"].notna()].itertuples():
-                text, ends = zstandard.decompress(row.words).decode(), np.cumsum(_unpack(row.lengths)).tolist()
-                tokens = [once(text[i:j]) for i, j in zip([0, *ends], ends)]
+            for row in batch[batch["ids"].isna()].itertuples():
+                text, ends = zstandard.decompress(row.content).decode(), np.cumsum(_unpack(row.lengths)).tolist()
+                tokens = [tokens_of[text[i:j]] for i, j in zip([0, *ends], ends)]
                 yield pd.DataFrame({
-                    "key": [row.block], "numbers": [row.numbers],
-                    "counts": [_pack(np.fromiter(map(len, tokens), np.uint32))],
-                    "tokens": [_pack(np.fromiter(chain.from_iterable(tokens), np.uint32))],
+                    "key": [row.block], "first": [row.first],
+                    "counts": [_pack(np.fromiter(map(len, tokens), np.uint32) // 4)],
+                    "tokens": [_pack(np.frombuffer(b"".join(tokens), "<u4"))],
                 })
 
     def assembled(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        if not texts["ids"].notna().any():  # words on their way to be encoded
-            return pd.DataFrame({"id": [], "token_ids": []})
-        own = texts.iloc[0]
-        codes, ends = _unpack(own["numbers"]), np.cumsum(_unpack(own["lengths"]), dtype=np.int64)
-        size = int(codes.max()) + 1 if len(codes) else 0
-        starts, counts, tokens, before = np.zeros(size, np.int64), np.zeros(size, np.int64), [np.zeros(0, np.uint32)], 0
-        for row in words.itertuples():
-            at, n = np.cumsum(_unpack(row.numbers), dtype=np.int64), _unpack(row.counts)
-            counts[at], starts[at] = n, before + np.cumsum(n, dtype=np.int64) - n
-            tokens.append(_unpack(row.tokens))
-            before += len(tokens[-1])
-        tokens = np.concatenate(tokens)
-        out, first = [], 0
-        while first < len(ends):
-            begin = ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, begin + LAYOUT_PIECES, side="right")))
-            part = codes[begin : ends[last - 1]]
-            ids = _lay_out(part, starts, counts, tokens)
-            to = np.concatenate([[0], np.cumsum(counts[part])])[ends[first:last] - begin]
-            out += [ids[i:j].tobytes() for i, j in zip([0, *to[:-1]], to)]
-            first = last
-        return pd.DataFrame({"id": list(own["ids"]), "token_ids": out})
+        own, words = texts.iloc[0], words.sort_values("first")
+        codes, ends = _unpack(own["content"]), np.cumsum(_unpack(own["lengths"]), dtype=np.int64)
+        counts = np.concatenate([np.zeros(0, np.int64), *map(_unpack, words["counts"])]).astype(np.int64)
+        tokens = np.concatenate([np.zeros(0, np.uint32), *map(_unpack, words["tokens"])])
+        starts = np.cumsum(counts) - counts
+        return pd.DataFrame({"id": list(own["ids"]), "token_ids": [_lay_out(codes[i:j], starts, counts, tokens).tobytes() for i, j in zip([0, *ends], ends)]})
 
     # One exchange takes the words to their buckets and the texts' numbers to their block, where the ids join them.
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     moved = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        cut, f"key long, block long, numbers binary, lengths binary, words binary, ids array<{id_type}>").repartition(n_parts, "key")
-    back = moved.mapInPandas(encoded, "key long, numbers binary, counts binary, tokens binary")
-    put_together = moved.groupBy("key").cogroup(back.groupBy("key")).applyInPandas(assembled, f"id {id_type}, token_ids binary")
+        cut, f"key long, block long, first int, lengths binary, content binary, ids array<{id_type}>").repartition(n_parts, "key")
+    back = moved.mapInPandas(encoded, "key long, first int, counts binary, tokens binary")
+    # The partition's number ties this filter to its place after the exchange, which both sides then share.
+    texts = moved.where(F.when(F.spark_partition_id() >= 0, F.col("ids").isNotNull()))
+    put_together = texts.groupBy("key").cogroup(back.groupBy("key")).applyInPandas(assembled, f"id {id_type}, token_ids binary")
     return put_together.withColumnRenamed("id", id_col)
 
 
