@@ -1,12 +1,16 @@
 """Approximate and bounded-memory summaries of the whole history.
 
-Each one is a mergeable aggregate (HyperLogLog++, a quantile summary, or a
-plain sum), so every task keeps a small state per group and Spark merges
-them after the shuffle.
+Each one is a mergeable summary (HyperLogLog++, quantiles, or frequent items),
+so every task keeps a small state per group and Spark merges them after the
+shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,28 +41,63 @@ def approx_units_quantiles_by_dept(spark: SparkSession, folder: str, accuracy: i
     )
 
 
+# Counters that a task keeps for frequent items: estimates are off by at most one part in so many of all units.
+COUNTERS = 20_000
+
+
+def reduced(counters: pd.Series, capacity: int) -> tuple[pd.Series, int]:
+    """At most ``capacity`` of ``counters``, and by how much the estimate of any item fell.
+
+    All counters are lowered by the largest one that has to go, which takes so much off
+    ``capacity`` others too; so all reductions together stay below the units counted
+    divided by ``capacity`` (the weighted form of the Misra-Gries summary).
+    """
+    if len(counters) <= capacity:
+        return counters, 0
+    drop = int(np.partition(counters.to_numpy(), len(counters) - capacity - 1)[len(counters) - capacity - 1])
+    lowered = counters - drop
+    return lowered[lowered > 0], drop
+
+
+def frequent_items(weighted: DataFrame, share: float, capacity: int = COUNTERS) -> DataFrame:
+    """``(item, weight)``: every item with at least ``share`` of the weight of all rows of ``weighted (item, weight)``.
+
+    Each task passes over its rows once and keeps ``capacity`` counters at most, however
+    many items there are.  A reported weight is never below the exact one and exceeds it by
+    less than the total divided by ``capacity``; an item that falls short of the share
+    by more than that is not reported.  Weights must be whole and not negative.
+    """
+
+    def summarised(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept, total, lost = pd.Series(dtype="int64"), 0, 0
+        for batch in batches:
+            total += int(batch["weight"].sum())
+            kept, drop = reduced(pd.concat([kept, batch.groupby("item")["weight"].sum()]).groupby(level=0).sum(), capacity)
+            lost += drop
+        yield pd.DataFrame({"item": kept.index.astype(object), "weight": kept.to_numpy(), "total": 0, "lost": 0})
+        yield pd.DataFrame({"item": [None], "weight": [0], "total": [total], "lost": [lost]})
+
+    item_type = weighted.schema["item"].dataType.simpleString()
+    merged = weighted.mapInPandas(summarised, f"item {item_type}, weight long, total long, lost long").groupBy("item").agg(
+        F.sum("weight").alias("weight"), F.sum("total").alias("total"), F.sum("lost").alias("lost"))
+    # The row without an item has the sums over all tasks.
+    sums = merged.where("item is null").select(F.struct("total", "lost")).scalar()
+    return merged.where("item is not null").where(F.col("weight") + sums["lost"] >= F.lit(share) * sums["total"]).select(
+        "item", (F.col("weight") + sums["lost"]).alias("weight"))
+
+
 def heavy_hitter_items(spark: SparkSession, folder: str, share: float = 0.001) -> DataFrame:
-    """Items holding at least ``share`` of all positive units sold.
+    """Items holding at least ``share`` of all positive units sold, from one pass in bounded memory.
 
-    Each wide row is reduced in place to its positive-unit total (no
-    unpivot), item sums are combined map-side, and the grand total is a
-    scalar subquery over the same per-item sums, so the whole report is one
-    pass over the history with per-task state bounded by the items a task
-    sees.  Reported units are exact.
+    Each wide row is reduced in place to its positive units, without an unpivot.
     """
     du = RetailTables(spark, folder).daily_units
-    days = day_columns(du)
     positive = F.aggregate(
-        F.array(*[F.col(c).cast("bigint") for c in days]), F.lit(0).cast("bigint"),
+        F.array(*[F.col(c).cast("bigint") for c in day_columns(du)]), F.lit(0).cast("bigint"),
         lambda acc, x: acc + F.when(x > 0, x).otherwise(F.lit(0).cast("bigint")),
     )
-    per_item = du.select("item_id", positive.alias("units")).groupBy("item_id").agg(
-        F.sum("units").alias("units")
-    )
-    total = per_item.agg(F.sum("units")).scalar()
-    return per_item.where(F.col("units") >= F.lit(share) * total).select(
-        "item_id", F.col("units").cast("bigint").alias("units")
-    )
+    found = frequent_items(du.select(F.col("item_id").alias("item"), positive.alias("weight")), share)
+    return found.select(F.col("item").alias("item_id"), F.col("weight").alias("units"))
 
 
 # DuckDB statement of the exact heavy hitters over the same tables.

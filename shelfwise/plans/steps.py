@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.money import money_sum, to_double
 from shelfwise.operators.calendar import attach_week as attach_week_op
 from shelfwise.operators.calendar import calendar_day_week as calendar_day_week_op
 from shelfwise.operators.calendar import cutoff_week, until_week as until_week_op
@@ -108,9 +109,14 @@ def store_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_n_global(spark: SparkSession, folder: str) -> DataFrame:
-    """Stores ranked by their summed line revenue over the whole history; top 5 with ties."""
-    ranked = top_n(store_revenue(spark, folder), "store_revenue", N_STORES, rank="store_rank")
-    return ranked.select("store_id", "store_revenue", F.col("store_rank").cast("int").alias("store_rank"))
+    """Stores ranked by their summed line revenue over the whole history; top 5 with ties.
+
+    The sums that are ranked are exact, so rounding never splits a tie.
+    """
+    lines = attach_price(spark, folder)
+    exact = lines.groupBy("store_id").agg(money_sum(F.col("unit_sales"), F.col("sell_price")).alias("store_revenue"))
+    ranked = top_n(exact, "store_revenue", N_STORES, rank="store_rank")
+    return ranked.select("store_id", to_double(F.col("store_revenue")).alias("store_revenue"), F.col("store_rank").cast("int").alias("store_rank"))
 
 
 def top_n_per_group(spark: SparkSession, folder: str) -> DataFrame:

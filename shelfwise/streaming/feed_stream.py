@@ -6,18 +6,24 @@ it stopped: file sinks commit each micro-batch exactly once, and state
 (seen record ids, running aggregates) lives in the state store of the
 checkpoint.
 
-Corrections are handled by keeping records, not sums: each micro-batch adds
-its latest record of every (item, store, day) to a table, and the groups it
-touched are computed anew from the records that are current by then.
+Corrections are handled by keeping records, not sums: a table holds the latest
+record of every (item, store, day), dealt into buckets by the group it counts for.
+A micro-batch merges its records into the buckets it touches and computes their
+groups anew; it reads no other bucket and no older version.
+
+State that streams keep themselves, such as the record ids seen so far, lies in
+RocksDB on the executors' disks and need not fit into their memory.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwise.functions.money import money
 from shelfwise.functions.text import normalise_store
@@ -28,6 +34,13 @@ from shelfwise.sources.tables import CALENDAR, FEED, PRICES, FEED_COLUMNS
 from shelfwise.sources.workspace import work_dir
 
 FEED_SCHEMA = ", ".join(f"{c} {t}" for c, t in FEED_COLUMNS.items())
+CURRENT_SCHEMA = "item_id string, store_id string, d string, unit_sales int, record_id bigint, received_at timestamp_ntz"
+
+# Buckets of a view's records: more of them mean less to read for a few groups, and more files.
+BUCKETS = 64
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def feed_source(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,7 +55,24 @@ def feed_source(spark: SparkSession, path: str, files_per_batch: int | None = No
     return reader.parquet(path)
 
 
-def _run(query) -> None:
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB; the session's own setting comes back afterwards."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Start the stream that ``writer`` describes and wait until it has caught up."""
+    with state_on_disk(spark):
+        query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -71,40 +101,49 @@ class FeedStreamJob:
             ["record_id"]
         ).select("record_id", "item_id", "store_id", "d", "unit_sales", "received_at")
         _run(
+            self.spark,
             records.writeStream.format("parquet")
             .option("path", self.path("records"))
             .option("checkpointLocation", self.path("_checkpoints/records"))
-            .trigger(availableNow=True)
-            .start()
         )
         return self.spark.read.parquet(self.path("records"))
 
     # -- views that honour corrections --------------------------------------
     def maintain(
-        self, name: str, groups: Sequence[str], summarise: Callable[[DataFrame], DataFrame], files_per_batch: int | None = None
+        self, name: str, groups: Sequence[str], summarise: Callable[[DataFrame], DataFrame],
+        files_per_batch: int | None = None, buckets: int = BUCKETS,
     ) -> DataFrame:
         """Keep ``summarise`` of the current records up to date, one row per ``groups``.
 
-        Both tables have a folder for each micro-batch, which a retried batch
-        writes again, so nothing counts twice.  The row of a group's last
-        batch is the valid one.
+        Every micro-batch writes new versions of the buckets it touches, and a list of
+        which version of each bucket is valid.  A retried batch starts from the list
+        before it and writes the same again, so nothing counts twice.  Older versions
+        stay until the job's folder is cleared.
         """
-        records, view = self.path("current_records"), self.path(name)
+        records, versions, view = self.path(f"{name}_records"), self.path(f"{name}_versions"), self.path(name)
+        bucket = F.pmod(F.xxhash64(*groups), F.lit(buckets)).cast("int")
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             spark = batch.sparkSession
-            latest_per_key(normalised(batch)).write.mode("overwrite").parquet(f"{records}/batch={batch_id}")
-            touched = spark.read.parquet(f"{records}/batch={batch_id}").select(*groups).distinct()
-            so_far = spark.read.parquet(records).where(F.col("batch") <= batch_id)
-            current = latest_per_key(so_far.join(touched, list(groups), "left_semi"))
+            received = latest_per_key(normalised(batch)).withColumn("bucket", bucket).persist()
+            touched = {r.bucket for r in received.select("bucket").distinct().collect()}  # one number for each bucket
+            valid = {r.bucket: r.version for r in spark.read.parquet(f"{versions}/{batch_id - 1}").collect()} if batch_id else {}
+            kept = [f"{records}/{valid[b]}/bucket={b}" for b in sorted(touched & valid.keys())]
+            merged = received.drop("bucket")
+            if kept:
+                merged = latest_per_key(merged.unionByName(spark.read.schema(CURRENT_SCHEMA).parquet(*kept)))
+            merged.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{records}/{batch_id}")
+            received.unpersist()
+            current = spark.read.schema(f"{CURRENT_SCHEMA}, bucket int").parquet(f"{records}/{batch_id}").drop("bucket")
             summarise(current).write.mode("overwrite").parquet(f"{view}/batch={batch_id}")
+            valid |= dict.fromkeys(touched, batch_id)
+            spark.createDataFrame(list(valid.items()), "bucket int, version bigint").coalesce(1).write.mode("overwrite").parquet(f"{versions}/{batch_id}")
 
         _run(
+            self.spark,
             feed_source(self.spark, self.feed_path, files_per_batch).writeStream
             .foreachBatch(apply)
             .option("checkpointLocation", self.path(f"_checkpoints/{name}"))
-            .trigger(availableNow=True)
-            .start()
         )
         rows = self.spark.read.parquet(view)
         values = [c for c in rows.columns if c not in {*groups, "batch"}]
@@ -187,9 +226,9 @@ def stream_hourly_arrivals(spark: SparkSession, folder: str) -> DataFrame:
         batch.write.mode("overwrite").parquet(target)
 
     _run(
+        spark,
         hourly.writeStream.outputMode("complete").foreachBatch(snapshot)
         .option("checkpointLocation", job.path("_checkpoints/hourly"))
-        .trigger(availableNow=True).start()
     )
     return spark.read.parquet(target).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -228,10 +267,10 @@ def stream_watermarked_day_totals(spark: SparkSession, folder: str, lateness_hou
     )
     target = job.path("day_totals")
     _run(
+        spark,
         totals.writeStream.outputMode("append").format("parquet")
         .option("path", target)
         .option("checkpointLocation", job.path("_checkpoints/day_totals"))
-        .trigger(availableNow=True).start()
     )
     return spark.read.parquet(target).select(
         "store_id", "d", (F.col("day_end").cast("timestamp_ntz") + bound).alias("closes_at"), F.col("records").cast("bigint").alias("records"),

@@ -1,5 +1,7 @@
 """Unit tests of the operators on small tables built here."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,14 +41,17 @@ def test_missing_day_column_is_named(spark):
         first_n_days(wide, 0)
 
 
-def test_drop_columns_ignores_unknown(spark):
-    df = spark.createDataFrame([(1, "x")], "foo int, bar string")
-    assert drop_columns(df, ["bar", "nope"]).columns == ["foo"]
+def test_dropped_columns_leave_order_and_rows_alone(spark):
+    wide = spark.createDataFrame([("x_validation", "SNACK_1", None, "AZ_2", 7), ("x_validation", "SNACK_1", None, "AZ_2", 7)],
+                                 "id string, item_id string, state_id string, store_id string, d_1 int")
+    kept = drop_columns(wide, ["state_id", "id", "dept_id"])
+    assert kept.columns == ["item_id", "store_id", "d_1"] and rows(kept) == [("SNACK_1", "AZ_2", 7)] * 2
 
 
-def test_positive_sales_drops_zero_negative_and_null(spark):
-    df = spark.createDataFrame([(0,), (2,), (-1,), (None,), (4,)], "unit_sales int")
-    assert rows(positive_sales(df)) == [(2,), (4,)]
+def test_returns_and_missing_days_are_no_sales(spark):
+    lines = spark.createDataFrame([("tea", "d_3", -6), ("tea", "d_4", 1), ("rice", "d_3", None), ("rice", "d_5", 0), ("rice", "d_6", 2_000_000_000)],
+                                  "item_id string, day string, unit_sales int")
+    assert {r[:2] for r in rows(positive_sales(lines))} == {("tea", "d_4"), ("rice", "d_6")}
 
 
 def test_cutoff_follows_the_day_number_and_keeps_its_whole_week(spark):
@@ -109,15 +114,13 @@ def test_row_totals_stop_at_n_and_do_not_overflow(spark):
     assert totals == {"much": 2 * big, "back": -5, "gap": None}
 
 
-def test_csv_sink_overwrites_and_reads_by_name(spark, tmp_path):
-    df = spark.createDataFrame([(1, "x"), (2, "y")], "foo int, bar string")
-    path = str(tmp_path / "out")
-    overwrite_csv_with_header(df, path)
-    overwrite_csv_with_header(df, path, sort_by=["foo"])
-    back = read_csv_with_header(spark, path)
-    assert rows(back) == [(1, "x"), (2, "y")]
-    parts = [p for p in (tmp_path / "out").iterdir() if p.name.startswith("part-")]
-    assert len(parts) == 1
-    # Declared types by header name; column order in the file does not matter.
-    typed = read_typed(spark, path, {"bar": "string", "foo": "bigint"})
-    assert typed.columns == ["bar", "foo"] and dict(typed.dtypes)["foo"] == "bigint"
+def test_csv_keeps_awkward_values(spark, tmp_path):
+    # Quotes, commas, outer spaces, a null and an empty text.
+    report = [(3, ' said "no", twice ', 0.5), (1, "a,b;c", None), (2, None, -1e-7), (4, "", 12.0)]
+    path = str(tmp_path / "report")
+    overwrite_csv_with_header(spark.createDataFrame([(9, "old", 9.0)], "rank int, note string, share double"), path)
+    overwrite_csv_with_header(spark.createDataFrame(report, "rank int, note string, share double"), path, sort_by=["rank"])
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
+    back = read_typed(spark, path, {"share": "double", "note": "string", "rank": "int"})
+    assert back.columns == ["share", "note", "rank"]
+    assert [(r.rank, r.note, r.share) for r in back.collect()] == sorted(report)

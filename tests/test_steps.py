@@ -25,5 +25,17 @@ def test_step_matches_sql(spark, step):
 
 def test_top_stores_rank_the_whole_history(spark):
     folder = data_folder("sf0.001")
-    expected = duck(folder).execute(f"SELECT store_id FROM ({steps.STORE_REVENUE_SQL}) ORDER BY store_revenue DESC NULLS LAST LIMIT 5").fetchall()
-    assert {r.store_id for r in steps.top_n_global(spark, folder).collect()} == {s for s, in expected}
+    expected = duck(folder).execute(f"SELECT store_id, store_revenue, rank() OVER (ORDER BY store_revenue DESC NULLS LAST) AS r FROM ({steps.STORE_REVENUE_SQL}) QUALIFY r <= 5").fetchall()
+    same, why = rows_equal(spark_rows(steps.top_n_global(spark, folder)), expected)
+    assert same, why
+
+
+def test_stores_with_equal_revenue_tie(spark, tmp_path):
+    # As doubles, 0.1 + 0.2 is more than 0.3 and would take the first place alone.
+    sales = [("a", "AZ_1", 1), ("b", "AZ_1", 1), ("c", "CO_1", 1), ("c", "NM_1", 2)]
+    prices = [("AZ_1", "a", 11601, 0.1), ("AZ_1", "b", 11601, 0.2), ("CO_1", "c", 11601, 0.3), ("NM_1", "c", 11601, 0.05)]
+    spark.createDataFrame(sales, "item_id string, store_id string, d_1 int").write.parquet(f"{tmp_path}/daily_units.parquet")
+    spark.createDataFrame([("d_1", 11601)], "d string, wm_yr_wk int").write.parquet(f"{tmp_path}/trade_calendar.parquet")
+    spark.createDataFrame(prices, "store_id string, item_id string, wm_yr_wk int, sell_price double").write.parquet(f"{tmp_path}/sell_prices.parquet")
+    found = sorted(spark_rows(steps.top_n_global(spark, str(tmp_path))))
+    assert found == [("AZ_1", 0.3, 1), ("CO_1", 0.3, 1), ("NM_1", 0.1, 3)]

@@ -199,6 +199,24 @@ def test_heavy_hitters_bounds(spark):
     assert all(exact[i] >= 0.0009 * total and exact[i] <= u <= exact[i] + 0.0001 * total for i, u in got.items())
 
 
+@pytest.mark.parametrize("capacity", [50, 400])
+def test_frequent_items_keep_few_counters(spark, capacity):
+    rng = np.random.default_rng(3)
+    # Made-up sales: a few strong items among thousands of rare ones.
+    rows = [(f"strong{i}", int(w)) for i in range(9) for w in rng.integers(50, 400, 60)] + [(f"rare{i}", int(w)) for i, w in enumerate(rng.integers(0, 9, 20_000))]
+    rng.shuffle(rows)
+    rows = [(item, int(w)) for item, w in rows]
+    exact, total = {}, sum(w for _, w in rows)
+    for item, w in rows:
+        exact[item] = exact.get(item, 0) + w
+    df = spark.createDataFrame(rows, "item string, weight long").repartition(5)
+    found = {r.item: r.weight for r in sketches.frequent_items(df, 0.03, capacity).collect()}
+    assert {i for i, w in exact.items() if w >= 0.03 * total} <= set(found)
+    assert all(exact[i] <= w < exact[i] + total / capacity and w >= 0.03 * total for i, w in found.items())
+    counters, drop = sketches.reduced(sketches.pd.Series(exact), capacity)
+    assert len(counters) <= capacity and drop * (capacity + 1) <= total
+
+
 def test_feed_merge_resumes_between_batches(spark, tmp_path):
     feed_df = RetailTables(spark, data_folder("sf0.001")).feed
     expected = sorted(map(tuple, current_records(feed_df, with_versions=False).collect()))
@@ -232,6 +250,32 @@ def test_streamed_view_resumes_after_some_files(spark, tmp_path):
         assert {r.d: (r.units, r["items"]) for r in view.collect()} == wanted
 
 
+def test_micro_batch_reads_only_the_buckets_it_touches(spark, tmp_path):
+    # Made-up records of one store on many days.
+    at = lambda hour: dt.datetime(2021, 5, 2, hour)
+    source, folder = str(tmp_path / "feed"), tmp_path / "job"
+    first = [(i, "a", "AZ_1", f"d_{i}", i, at(1), "f") for i in range(40)]
+    spark.createDataFrame(first, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    job = FeedStreamJob(spark, source, str(folder))
+    job.maintain("units", ["store_id", "d"], store_day_units)
+    buckets = {p.name for p in (folder / "units_records/0").glob("bucket=*")}
+    spark.createDataFrame([(99, "a", "AZ_1", "d_7", 70, at(5), "g"), (98, "b", "AZ_1", "d_7", 5, at(5), "g")], FEED_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    touched = spark.range(1).selectExpr("'bucket=' || pmod(xxhash64('AZ_1', 'd_7'), 64)").first()[0]
+    for other in buckets - {touched}:  # a batch that read these would fail
+        for part in (folder / "units_records/0" / other).glob("part-*"):
+            part.write_bytes(b"no longer a table: made unreadable for the test")
+    found = {r.d: (r.units, r["items"]) for r in job.maintain("units", ["store_id", "d"], store_day_units).collect()}
+    assert found == {f"d_{i}": (i, int(i > 0)) for i in range(40)} | {"d_7": (75, 2)}
+    assert {p.name for p in (folder / "units_records/1").glob("bucket=*")} == {touched} and len(buckets) > 20
+
+
+def test_stream_state_lies_on_disk(spark, tmp_path):
+    folder = data_folder("sf0.001")
+    FeedStreamJob(spark, f"{folder}/unit_sales_feed.parquet", str(tmp_path / "ingest")).ingest()
+    # RocksDB writes its snapshots as archives or change logs.
+    assert any(p.suffix in (".zip", ".changelog") for p in (tmp_path / "ingest/_checkpoints/records/state").rglob("*"))
+
+
 def test_stream_ingest_survives_restart(spark, tmp_path):
     folder = data_folder("sf0.001")
     job = FeedStreamJob(spark, f"{folder}/unit_sales_feed.parquet", str(tmp_path / "ingest"))
