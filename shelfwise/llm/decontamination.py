@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 # Edits allowed in a passage, as a share of its characters.
 EDIT_SHARE = 0.06
-# Passages shorter than this can't be told from ordinary phrases.
-MIN_CHARS = 24
+# Shorter passages only count as whole words: "art" isn't in "party".
+WORD_CHARS = 24
 # Characters of passages searched in one pass over the documents.
 BLOCK_CHARS = 4_000_000
 
@@ -86,13 +86,13 @@ class PassageFinder:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-               item_text_col: str = "text", edit_share: float = EDIT_SHARE, min_chars: int = MIN_CHARS) -> DataFrame:
+               item_text_col: str = "text", edit_share: float = EDIT_SHARE) -> DataFrame:
     """``(id, item id, edits)`` for every benchmark passage in every document.
 
     Texts are compared as lower-case words without punctuation.  A copy may
-    differ by ``edit_share`` of the passage's characters.  Null and empty texts
-    match nothing, passages under ``min_chars`` are left out, and repeated rows
-    give repeated results.  The benchmark is the query set: it is searched in
+    differ by ``edit_share`` of the passage's characters.  Passages under
+    ``WORD_CHARS`` characters must begin and end with whole words.  Null and empty texts
+    match nothing, and repeated rows give repeated results.  The benchmark is the query set: it is searched in
     blocks of bounded size, each in one pass over the documents.
     """
     spark = docs.sparkSession
@@ -102,7 +102,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     found = None
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == block).collect()
-        passages = [(r.item, p) for r in rows if len(p := plain(r.text)) >= min_chars]
+        passages = [(r.item, p if len(p) >= WORD_CHARS else f" {p} ") for r in rows if (p := plain(r.text))]
         if not passages:
             continue
         shared = spark.sparkContext.broadcast(passages)
@@ -116,7 +116,7 @@ def _searcher(shared, edit_share: float, id_col: str, item_col: str):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         finder = PassageFinder(shared.value, edit_share)
         for batch in batches:
-            rows = [(i, key, edits) for i, text in zip(batch["id"], batch["text"]) for key, edits in finder.find(plain(text))]
+            rows = [(i, key, edits) for i, text in zip(batch["id"], batch["text"]) for key, edits in finder.find(f" {plain(text)} ")]
             yield pd.DataFrame(rows, columns=[id_col, item_col, "edits"])
 
     return search

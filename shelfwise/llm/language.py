@@ -19,11 +19,10 @@ UNKNOWN = "und"
 # The labelled sample: so many documents of a language, and characters of it in all.
 SAMPLE_DOCUMENTS = 200
 SAMPLE_CHARS = 40_000
-# A phrase doesn't run on past so many characters, so that long texts are parsed in parallel.
-SEGMENT = 256
-# Letters with a code of their own; 0 is padding, 1 all that isn't a letter, 2 any other letter.
-LETTERS = 93
-_WIDTH = LETTERS + 3
+# Codes: 0 is padding, 1 all that isn't a letter, 2 a letter that no sample has.  The most frequent letters have one of
+# their own; any other is written as three digits, so that no letter of a large script passes for another.
+LETTERS, DIGITS = 61, 32
+_WIDTH = 3 + LETTERS + DIGITS
 _NEW_PHRASE = 1 << 30
 
 
@@ -79,32 +78,48 @@ class LanguageModel:
         """Codes of the lower-cased text, with each run of other characters as one."""
         points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
         codes = self.letters[points]
-        return codes[(codes != 1) | (np.diff(codes, prepend=1) != 0)]
+        codes = codes[(codes != 1) | (np.diff(codes, prepend=1) != 0)]
+        rare = codes >= _WIDTH
+        if rare.any():
+            number, digit = codes[rare].astype(np.int64) - _WIDTH, 3 + LETTERS
+            digits = np.stack([number // DIGITS**2, number // DIGITS % DIGITS, number % DIGITS], axis=1) + digit
+            repeats = np.where(rare, 3, 1)
+            codes = np.repeat(codes, repeats)
+            codes[np.repeat(rare, repeats)] = digits.ravel()
+        return codes.astype(np.uint8)
 
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Phrases of each text by language."""
-        owner = np.repeat(np.arange(len(texts)), [-(-len(t) // SEGMENT) for t in texts])
+        """Phrases of each text by language.
+
+        Texts lie one after another in lanes as long as the longest of them, and all lanes are parsed side by side.
+        """
         total = np.zeros((len(texts), len(self.languages)), np.int64)
-        if not len(owner):
-            return total
-        lanes = np.zeros((len(owner), SEGMENT), np.uint8)
-        ends = np.cumsum([-(-len(t) // SEGMENT) for t in texts])
-        flat = lanes.ravel()
-        for t, end in zip(texts, ends):
-            begin = (end - -(-len(t) // SEGMENT)) * SEGMENT
-            flat[begin : begin + len(t)] = t
-        columns = np.ascontiguousarray(lanes.T)
+        length = max(map(len, texts), default=0) + 1  # padding after each text begins the next one anew
+        begins, lane, used = [], 0, 0
+        for text in texts:
+            if used + len(text) + 1 > length:
+                lane, used = lane + 1, 0
+            begins.append(lane * length + used)
+            used += len(text) + 1
+        flat = np.zeros((lane + 1) * length, np.uint8)
+        for begin, text in zip(begins, texts):
+            flat[begin : begin + len(text)] = text
+        columns, begins = np.ascontiguousarray(flat.reshape(-1, length).T), np.array(begins, np.int64)
+        starts_phrase = np.zeros(columns.shape, np.uint8)
         for k, parser in enumerate(self.parsers):
-            state, count = np.zeros(len(owner), np.int32), np.zeros(len(owner), np.int32)
-            for column in columns:
+            state = np.zeros(lane + 1, np.int32)
+            for i, column in enumerate(columns):
                 state = parser[state + column]
-                count += state >> 30
+                starts_phrase[i] = state >> 30
                 state &= _NEW_PHRASE - 1
-            np.add.at(total[:, k], owner, count)
+            so_far = np.append(0, np.cumsum(starts_phrase.T.ravel(), dtype=np.int64))
+            total[:, k] = so_far[begins + np.fromiter(map(len, texts), np.int64, len(texts))] - so_far[begins]
         return total
 
     def predict(self, texts: pd.Series) -> pd.DataFrame:
         """Language and score; the score is the language's posterior when bits count as -log2 likelihood."""
+        if not self.languages:
+            return pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0})
         coded = [self.codes(t) if isinstance(t, str) else np.zeros(0, np.uint8) for t in texts]
         lang, score, first, size = [], [], 0, 0
         for i, own in enumerate(coded, 1):  # a few million characters at a time
@@ -125,8 +140,9 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
 
     The sample has at most ``sample_documents`` rows of each language, those
     with the smallest hash of their id, and ``sample_chars`` characters in all.
-    Rows without a label or text are left out.  Raises ``ValueError`` if nothing
-    is left.
+    Of each text it takes the beginning, four times its even share of these characters
+    at most, so that a long text doesn't stand for its language alone.  Rows without a
+    label or text are left out.  If nothing is left, the model knows no language.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     order = Window.partitionBy("lang").orderBy("hash", "id")
@@ -140,13 +156,11 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
         .select(F.col(lang_col).alias("lang"), F.substring(text_col, 1, each).alias("text"), F.xxhash64(id_col).alias("hash"))
         .orderBy("lang", "hash", "text").collect()
     )
-    if not rows:
-        raise ValueError("no labelled texts to learn languages from")
     letters = Counter(c for row in rows for c in row.text.lower() if c.isalpha())
-    of = np.ones(0x110000, np.uint8)
+    of = np.ones(0x110000, np.uint16)
     of[[i for i in range(0x110000) if chr(i).isalpha()]] = 2
-    for code, (letter, _) in enumerate(letters.most_common(LETTERS), 3):
-        of[ord(letter)] = code
+    for rank, (letter, _) in enumerate(letters.most_common(LETTERS + DIGITS**3)):
+        of[ord(letter)] = 3 + rank if rank < LETTERS else _WIDTH + rank - LETTERS
     model = LanguageModel(sorted({row.lang for row in rows}), of, [], np.zeros(0))
     samples = [np.concatenate([np.append(model.codes(row.text), np.uint8(1)) for row in rows if row.lang == lang])[:sample_chars] for lang in model.languages]
     model.parsers = [_parser(s) for s in samples]
@@ -158,7 +172,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row.
 
     Null texts and texts without a letter are ``und`` with score 0.  Of equally
-    cheap languages the first by name wins.  Columns of those names are replaced.
+    cheap languages the first by name wins, and a model without languages knows no text.
+    Columns of those names are replaced, and one named ``_found`` is left out.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     predicted = F.pandas_udf(lambda texts: shared.value.predict(texts), "lang_pred string, score double")

@@ -118,6 +118,13 @@ def test_leaks_within_the_edit_budget(spark):
     assert decontamination.find_leaks(documents(spark, texts), items.limit(0)).count() == 0
 
 
+def test_short_passages_count_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "Art?"), (2, "..."), (3, "river moon")], "item_id long, text string")
+    texts = ["art of war", "a party", "the river, moon", "river moonlight", "modern ART"]
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents(spark, texts), items).collect()}
+    assert found == {(0, 1), (2, 3), (4, 1)}
+
+
 def test_edit_distance_matches_a_full_table():
     r = random.Random(2)
     for _ in range(200):
