@@ -51,13 +51,13 @@ HIERARCHY_LEVELS = [
 HIERARCHY_COLUMNS = ["state_id", "store_id", "cat_id", "dept_id", "item_id"]
 
 
-def hierarchy_units(daily_units: DataFrame) -> DataFrame:
-    """Daily units for the twelve aggregation levels of the retail hierarchy.
+def hierarchy_units(daily_units: DataFrame, first: int = 1) -> DataFrame:
+    """Daily units from day ``first`` on for the twelve aggregation levels of the retail hierarchy.
 
     The finest grouping (all five attributes and day) is aggregated once;
     the twelve levels re-aggregate it and share its exchange.
     """
-    base = daily_units_by(daily_units, HIERARCHY_COLUMNS)
+    base = daily_units_by(daily_units, HIERARCHY_COLUMNS, first)
     parts = []
     for level, cols in HIERARCHY_LEVELS:
         agg = base.groupBy(*cols, "day_no").agg(F.sum("units").alias("units"))
