@@ -121,17 +121,20 @@ class LanguageModel:
         if not self.languages:
             return pd.DataFrame({"lang_pred": [UNKNOWN] * len(texts), "score": 0.0})
         coded = [self.codes(t) if isinstance(t, str) else np.zeros(0, np.uint8) for t in texts]
-        lang, score, first, size = [], [], 0, 0
-        for i, own in enumerate(coded, 1):  # a few million characters at a time
-            size += len(own)
-            if size > 4_000_000 or i == len(coded):
-                cost = self.phrases(coded[first:i]) * self.bits
+        lang, score = np.zeros(len(coded), np.int64), np.zeros(len(coded))
+        waiting, size = [], 0
+        # A few million characters at a time, of texts of similar length, so that their lanes are full.
+        for n, i in enumerate(sorted(range(len(coded)), key=lambda i: len(coded[i])), 1):
+            waiting.append(i)
+            size += len(coded[i])
+            if size > 4_000_000 or n == len(coded):
+                cost = self.phrases([coded[k] for k in waiting]) * self.bits
                 best = cost.min(axis=1, keepdims=True)
-                score += (1 / np.exp2(np.maximum(best - cost, -1000)).sum(axis=1)).tolist()
-                lang += [self.languages[k] for k in cost.argmin(axis=1)]
-                first, size = i, 0
+                score[waiting] = 1 / np.exp2(np.maximum(best - cost, -1000)).sum(axis=1)
+                lang[waiting] = cost.argmin(axis=1)
+                waiting, size = [], 0
         known = np.array([bool((c > 1).any()) for c in coded], bool)
-        return pd.DataFrame({"lang_pred": np.where(known, np.array(lang, object), UNKNOWN), "score": np.where(known, score, 0.0)})
+        return pd.DataFrame({"lang_pred": np.where(known, np.array(self.languages, object)[lang], UNKNOWN), "score": np.where(known, score, 0.0)})
 
 
 def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
