@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from shelfwise.plans import analysis, assortment, feed, history, mart, pricing, quality, reports, revenue, sketches
+from shelfwise.plans import analysis, assortment, features, feed, history, mart, pricing, quality, reports, revenue, sketches
 from shelfwise.streaming import feed_stream
 from tests.helpers import data_folder, duck, rows_equal, spark_rows
 
@@ -59,6 +59,7 @@ PAIRS = [
     (feed.seasonal_naive_forecast_error, feed.SEASONAL_NAIVE_FORECAST_ERROR_SQL),
     (feed.sales_restatement_report, feed.SALES_RESTATEMENT_SQL),
     (mart.sales_mart_build, mart.SALES_MART_SQL),
+    (features.demand_feature_table, features.DEMAND_FEATURES_SQL),
     (assortment.assortment_recommendations, assortment.ASSORTMENT_RECOMMENDATIONS_SQL),
     (quality.validate_inputs, quality.VALIDATE_INPUTS_SQL),
     (quality.quarantine_bad_prices, quality.QUARANTINE_BAD_PRICES_SQL),
