@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 
 from shelfwise.llm import byte_bpe, chunks, components, decontamination, fingerprints, html_text, language, personal_data, sharding, simhash, warc
 
@@ -219,9 +220,20 @@ def test_differing_paragraphs_are_recovered(spark):
     df = spark.createDataFrame(pairs, "text string, other string")
     likeness = [r.near for r in fingerprints.compare_versions(df, {"other": "near"}).collect()]
     assert likeness == pytest.approx([50 / 61, 0, 1, 1, 0])
-    digests = df.select(fingerprints.paragraph_digests(df.text).alias("a"), fingerprints.paragraph_digests(df.other).alias("b"))
-    for row in digests.withColumn("apart", fingerprints.differing(digests.a, digests.b)).collect():
-        assert set(row.apart) == set(row.a) ^ set(row.b)
+    prints = df.select(*[fingerprints.paragraph_digests(df[c]).alias(c) for c in df.columns])
+    apart = fingerprints.differing(fingerprints.fingerprint(prints.text), fingerprints.fingerprint(prints.other))
+    for row in prints.withColumn("found", apart).collect():
+        assert sorted(row.found.digests) == sorted(set(row.text) ^ set(row.other)) and row.found.apart == len(row.found.digests)
+
+
+def test_likeness_of_long_texts_is_estimated_from_their_fingerprints(spark):
+    lines = [prose(i, 4) + f" {i}" for i in range(6000)]
+    pairs = [("\n".join(lines[:n]), "\n".join(reversed(lines[k : n + k]))) for n, k in [(3000, 0), (3000, 20), (3000, 600), (1000, 500), (3000, 3000)]]
+    compared = fingerprints.compare_versions(spark.createDataFrame(pairs, "text string, other string"), {"other": "near"})
+    for row in compared.withColumn("again", fingerprints.likeness(F.col("fingerprint"), F.col("other_fingerprint"))).collect():
+        a, b = set(row.text.split("\n")), set(row.other.split("\n"))
+        assert row.near == row.again == pytest.approx(len(a & b) / len(a | b), abs=0.15)
+        assert (row.fingerprint == row.other_fingerprint) == (a == b)
 
 
 def test_personal_data_spans_and_redaction(spark):
