@@ -13,6 +13,8 @@ from shelfwise.sources.tables import RetailTables
 from shelfwise.sources.workspace import work_dir
 
 
+# Days of arrivals that a feed merge commits at once.
+DAYS_PER_COMMIT = 14
 RECORD_SCHEMA = "item_id string, store_id string, d string, unit_sales int, record_id bigint, received_at timestamp_ntz"
 
 
@@ -29,7 +31,7 @@ class FeedMerger:
     merged; partitions of earlier batches are never touched.  Reading the
     table picks the latest record of each key (by received time, then record
     id), so an older record never replaces a newer one and merging a batch
-    again changes nothing.  A stopped run goes on with the batches not listed.
+    again changes nothing.  A stopped run goes on with the first batch not listed.
     """
 
     def __init__(self, spark: SparkSession, target: str):
@@ -46,7 +48,8 @@ class FeedMerger:
 
     def pending(self, feed: DataFrame) -> DataFrame:
         """Records of the batches that are not merged yet."""
-        return feed.join(self.spark.read.parquet(self.merged).select("source"), "source", "left_anti")
+        done = self.spark.read.parquet(self.merged).select(F.col("source").alias("done"))
+        return feed.join(done, F.col("source").eqNullSafe(F.col("done")), "left_anti")
 
     def merge(self, feed: DataFrame) -> None:
         """Merge every batch of ``feed``, each into a partition of its own."""
@@ -58,8 +61,17 @@ class FeedMerger:
         feed.groupBy("source").agg(F.min("received_at").alias("first_received")).write.mode("append").parquet(self.merged)
 
     def run(self, feed: DataFrame) -> DataFrame:
-        """Merge every batch not merged yet and return the table."""
-        self.merge(self.pending(feed))
+        """Merge every batch not merged yet, in order of arrival, and return the table.
+
+        Batches that began to arrive in the same ``DAYS_PER_COMMIT`` days are merged and
+        listed together, so a stopped run repeats one such group at most.
+        """
+        waiting = self.pending(feed)
+        began = waiting.groupBy(F.col("source").alias("batch_source")).agg(F.min("received_at").alias("first_received"))
+        batches = began.select("batch_source", F.floor(F.unix_date(F.col("first_received").cast("date")) / DAYS_PER_COMMIT).alias("period"))
+        for (period,) in batches.select("period").distinct().orderBy("period").collect():
+            group = batches.where(F.col("period").eqNullSafe(F.lit(period)))
+            self.merge(feed.join(group, F.col("source").eqNullSafe(F.col("batch_source")), "left_semi"))
         return self.current()
 
 

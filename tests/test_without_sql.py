@@ -233,6 +233,27 @@ def test_feed_merge_resumes_between_batches(spark, tmp_path):
     assert sorted(map(tuple, merger.current().collect())) == expected
 
 
+def test_stopped_feed_merge_keeps_the_groups_it_committed(spark, tmp_path, monkeypatch):
+    # Made-up records: one batch a month, the last without a name.
+    rows = [(n, "a", "AZ_1", f"d_{n}", n, dt.datetime(2021, n, 3), f"file {n}" if n < 5 else None) for n in range(1, 6)]
+    feed, merge, merged = spark.createDataFrame(rows[::-1], FEED_SCHEMA), FeedMerger.merge, []
+
+    def stop_at_the_third(self, group):
+        if len(merged) == 2:
+            raise InterruptedError
+        merged.append(group.count())
+        merge(self, group)
+
+    monkeypatch.setattr(FeedMerger, "merge", stop_at_the_third)
+    with pytest.raises(InterruptedError):
+        FeedMerger(spark, str(tmp_path / "table")).run(feed)
+    monkeypatch.undo()
+    merger = FeedMerger(spark, str(tmp_path / "table"))
+    assert {r.record_id for r in merger.current().collect()} == {1, 2}
+    assert {r.record_id for r in merger.pending(feed).collect()} == {3, 4, 5}
+    assert {r.record_id for r in merger.run(feed).collect()} == {1, 2, 3, 4, 5} and merger.pending(feed).count() == 0
+
+
 def test_streamed_view_resumes_after_some_files(spark, tmp_path):
     # Made-up records: a correction, an older record that comes late, a redelivery and a null.
     at = lambda hour: dt.datetime(2021, 5, 2, hour)
