@@ -9,6 +9,9 @@ Revenue per store, week or product group is exact: because a price is
 constant within a store, item and week, the lines are first summed to
 ``(store, item, week)`` before the price join (about seven times fewer rows
 than lines), and ``units * price`` is summed in fixed point.
+
+Price files compress so well that Spark takes a table of many millions of rows for
+one it can broadcast.  Joins with prices therefore ask for a merge join.
 """
 
 from __future__ import annotations
@@ -43,7 +46,7 @@ def attach_price(sales: DataFrame, prices: DataFrame) -> DataFrame:
     Emits ``store_id, item_id, week``, the other sales columns, then
     ``sell_price``.
     """
-    return sales.join(prices, on=["store_id", "item_id", "week"], how="left")
+    return sales.join(prices.hint("merge"), on=["store_id", "item_id", "week"], how="left")
 
 
 def line_revenue(df: DataFrame) -> DataFrame:
@@ -65,6 +68,7 @@ def week_prices(prices: DataFrame) -> DataFrame:
         prices.where(F.col("sell_price").isNotNull())
         .groupBy(*WEEK_KEY)
         .agg(F.min("sell_price").alias("sell_price"))
+        .hint("merge")
     )
 
 
@@ -158,7 +162,7 @@ def all_price_revenue(weekly: DataFrame, prices: DataFrame) -> DataFrame:
     nothing.  Returns ``store_id, revenue`` with revenue exact (decimal).
     """
     joined = weekly.join(
-        prices.select(*WEEK_KEY, "sell_price"), on=WEEK_KEY, how="left"
+        prices.select(*WEEK_KEY, "sell_price").hint("merge"), on=WEEK_KEY, how="left"
     )
     return joined.groupBy("store_id").agg(
         money_sum(F.col("units"), F.col("sell_price")).alias("revenue")
