@@ -210,7 +210,7 @@ def priced_lines(daily_units: DataFrame, calendar: DataFrame, prices: DataFrame)
     p = prices.select(
         "store_id", "item_id", F.col("wm_yr_wk").alias("week"), "sell_price"
     )
-    joined = with_week.join(p, on=["store_id", "item_id", "week"], how="left")
+    joined = with_week.join(p.hint("merge"), on=["store_id", "item_id", "week"], how="left")
     return joined.select(
         "store_id",
         "item_id",
