@@ -286,20 +286,20 @@ def intermittency_class(spark: SparkSession, folder: str) -> DataFrame:
 
 def demand_spike_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Days on which a pair sold far above its trailing 28-day level."""
-    daily = pair_daily_units(RetailTables(spark, folder).daily_units)
-    w = Window.partitionBy(*PAIR).orderBy("day_no").rowsBetween(-28, -1)
-    filled = F.coalesce(F.col("units"), F.lit(0))
-    flagged = daily.select(
-        *PAIR, "day_no", "units",
-        F.avg(filled).over(w).alias("baseline_mean"),
-        F.stddev_pop(filled).over(w).alias("baseline_std"),
+    # Only days that sold enough are compared with the 28 days before them.
+    sold = F.filter(F.sequence(F.lit(29), F.size("series")), lambda day: F.col("series")[day - 1] >= 5)
+    total = lambda values: F.aggregate(values, F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x, F.lit(0)))
+    before = lambda day: F.slice("series", day - 28, 28)
+    days = F.transform(sold, lambda day: F.struct(
+        day.alias("day_no"), F.col("series")[day - 1].alias("units"),
+        total(before(day)).alias("s"), total(F.transform(before(day), lambda x: x * x)).alias("ss"),
+    ))
+    series = pair_series(RetailTables(spark, folder).daily_units).where(F.size("series") >= 29)
+    flagged = series.select(*PAIR, F.inline(days)).select(
+        *PAIR, "day_no", "units", (F.col("s") / 28).alias("baseline_mean"),
+        (F.sqrt(28 * F.col("ss") - F.col("s") * F.col("s")) / 28).alias("baseline_std"),
     )
-    return flagged.where(
-        (F.col("day_no") >= 29)
-        & F.col("units").isNotNull()
-        & (F.col("units") >= 5)
-        & (F.col("units") > F.col("baseline_mean") + 4 * F.col("baseline_std"))
-    ).select(*PAIR, F.col("day_no").cast("int").alias("day_no"), "units", "baseline_mean", "baseline_std")
+    return flagged.where(F.col("units") > F.col("baseline_mean") + 4 * F.col("baseline_std"))
 
 
 def new_item_ramp_up(spark: SparkSession, folder: str) -> DataFrame:
