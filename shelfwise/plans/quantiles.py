@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.days import day_columns
-from shelfwise.plans.history import HIERARCHY_COLUMNS, hierarchy_units
+from shelfwise.plans.history import HIERARCHY_COLUMNS, hierarchy_series
 from shelfwise.sources.tables import RetailTables
 
 # The median and four central intervals of 50, 67, 95 and 99 percent, by column.
@@ -35,8 +35,8 @@ def demand_quantiles(daily_units: DataFrame, horizon: int = HORIZON, sample_days
         raise ValueError(f"quantiles need a horizon of whole weeks and more than {reach} days of history")
     first = max(1, last - sample_days - reach + 1)
     # At most sample_days + reach values for each series.
-    series = hierarchy_units(daily_units, first).groupBy("level", *HIERARCHY_COLUMNS).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("day_no", F.coalesce("units", F.lit(0)).cast("double").alias("y")))), lambda s: s["y"]).alias("y"))
+    series = hierarchy_series(daily_units, first).select(
+        "level", *HIERARCHY_COLUMNS, F.transform("series", lambda y: F.coalesce(y, F.lit(0)).cast("double")).alias("y"))
 
     def expected(day):
         """The expected demand at a place in the series, counted from 0, which may lie up to ``horizon`` days after its end."""
