@@ -254,16 +254,13 @@ def intermittency_class(spark: SparkSession, folder: str) -> DataFrame:
     """Smooth, erratic, intermittent or lumpy demand per pair (ADI and CV²)."""
     du = RetailTables(spark, folder).daily_units
     last = _last_day(du)
-    daily = pair_daily_units(du)
-    first = F.min(F.when(F.col("units") > 0, F.col("day_no"))).over(Window.partitionBy(*PAIR))
-    demand = daily.withColumn("first", first).where(
-        F.col("first").isNotNull() & (F.col("day_no") >= F.col("first")) & (F.col("units") > 0)
-    )
-    stats = demand.groupBy(*PAIR).agg(
-        F.min("first").alias("first"),
-        F.count(F.lit(1)).alias("n"),
-        F.sum("units").cast("decimal(38,0)").alias("s"),
-        F.sum(F.col("units").cast("decimal(38,0)") * F.col("units")).alias("ss"),
+    exact = lambda x: x.cast("decimal(38,0)")
+    sold = pair_series(du).select(
+        *PAIR, first_positive(F.col("series")).alias("first"), F.filter("series", lambda x: x > 0).alias("sold")
+    ).where(F.col("first").isNotNull())
+    stats = sold.select(
+        *PAIR, "first", F.size("sold").cast("bigint").alias("n"), exact(net_units(F.col("sold"))).alias("s"),
+        F.aggregate("sold", exact(F.lit(0)), lambda total, x: exact(total + exact(x) * x)).alias("ss"),
     )
     # Class thresholds are decided on exact integers: cv2 = (n*ss - s^2) / s^2
     # and adi = span / n, so a value exactly on 0.49 or 1.32 never flips.
