@@ -303,15 +303,10 @@ def new_item_ramp_up(spark: SparkSession, folder: str) -> DataFrame:
     """Units in the first four weeks after a newly stocked pair's first sale."""
     du = RetailTables(spark, folder).daily_units
     last = _last_day(du)
-    daily = pair_daily_units(du)
-    first = F.min(F.when(F.col("units") > 0, F.col("day_no"))).over(Window.partitionBy(*PAIR))
-    with_first = daily.withColumn("f", first).where(
-        (F.col("f") > 1) & (F.col("f") + 27 <= last) & (F.col("day_no") >= F.col("f")) & (F.col("day_no") <= F.col("f") + 27)
-    )
-    week = ((F.col("day_no") - F.col("f")) / 7).cast("int") + 1
-    return with_first.groupBy(*PAIR).agg(
-        F.min("f").cast("int").alias("first_sale_day"),
-        *[F.sum(F.when(week == k, F.col("units"))).cast("bigint").alias(f"units_week_{k}") for k in range(1, 5)],
+    f = F.col("first_sale_day")
+    new = pair_series(du).withColumn("first_sale_day", first_positive(F.col("series"))).where((f > 1) & (f + 27 <= last))
+    return new.select(
+        *PAIR, "first_sale_day", *[net_units(F.slice("series", f + 7 * k, 7)).alias(f"units_week_{k + 1}") for k in range(4)]
     )
 
 
