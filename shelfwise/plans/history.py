@@ -200,10 +200,9 @@ def rolling_28_day_units(spark: SparkSession, folder: str) -> DataFrame:
 def item_first_sale_day(spark: SparkSession, folder: str) -> DataFrame:
     """First and last selling day of each item in each store."""
     t = RetailTables(spark, folder)
-    daily = pair_daily_units(t.daily_units)
-    span = daily.groupBy(*PAIR).agg(
-        F.min(F.when(F.col("units") > 0, F.col("day_no"))).alias("first_sale_day"),
-        F.max(F.when(F.col("units") > 0, F.col("day_no"))).alias("last_sale_day"),
+    first, from_end = first_positive(F.col("series")), first_positive(F.reverse("series"))
+    span = pair_series(t.daily_units).select(
+        *PAIR, first.alias("first_sale_day"), (F.size("series") - from_end + 1).alias("last_sale_day")
     )
     dates = F.broadcast(day_calendar(t.calendar, F.col("date").alias("first_sale_date")))
     joined = span.join(dates, span["first_sale_day"] == dates["day_no"], how="left")
