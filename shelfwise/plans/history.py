@@ -332,10 +332,8 @@ def item_store_summary(spark: SparkSession, folder: str) -> DataFrame:
     from shelfwise.operators.revenue import priced_weekly_sales, revenue_by
 
     t = RetailTables(spark, folder)
-    daily = pair_daily_units(t.daily_units)
-    units = daily.groupBy(*PAIR).agg(
-        F.sum("units").alias("units"),
-        F.count_if(F.col("units") > 0).cast("int").alias("selling_days"),
+    units = pair_series(t.daily_units).select(
+        *PAIR, net_units(F.col("series")).alias("units"), F.size(F.filter("series", lambda x: x > 0)).alias("selling_days")
     )
     attrs = t.daily_units.groupBy(*PAIR).agg(F.min("dept_id").alias("dept_id"), F.min("cat_id").alias("cat_id"))
     revenue = revenue_by(priced_weekly_sales(t.daily_units, t.calendar, t.prices), PAIR).select(*PAIR, "revenue")
