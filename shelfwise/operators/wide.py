@@ -153,6 +153,39 @@ def sum_series(rows: DataFrame, keys: Sequence[str], few: bool = False) -> DataF
     return dealt.mapInArrow(_sums_of(keys), schema)
 
 
+def _trailing_sums_of(days: int):
+    """The step of :func:`with_trailing_sums` in a task, built as a closure so it ships by value to workers."""
+    at_once = SUMMED_AT_ONCE
+
+    def trailing(values: np.ndarray) -> np.ndarray:
+        total = np.cumsum(values, axis=1, dtype=np.int64)
+        before = np.zeros_like(total)
+        before[:, days:] = total[:, :-days]
+        return total - before
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, at_once):
+                rows = batch.slice(start, at_once)
+                values = rows.column("series").flatten()
+                units = values.fill_null(0).to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1)
+                known = values.is_valid().to_numpy(zero_copy_only=False).reshape(units.shape)
+                sums = pa.array(trailing(units).ravel(), mask=trailing(known).ravel() == 0)
+                ends = pa.array(np.arange(rows.num_rows + 1) * units.shape[1], pa.int32())
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.ListArray.from_arrays(ends, sums)], [*rows.schema.names, "trailing"])
+
+    return added
+
+
+def with_trailing_sums(rows: DataFrame, days: int) -> DataFrame:
+    """Add ``trailing`` to rows with an array ``series``: for each day, the sum over the ``days`` that end there.
+
+    Nulls are skipped; a sum is null if all its values are.
+    """
+    schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema], "trailing array<bigint>"])
+    return rows.mapInArrow(_trailing_sums_of(days), schema)
+
+
 def packed_days(df: DataFrame, keys: Sequence[str], first: int = 1, last: int | None = None) -> DataFrame:
     """``keys`` and the days ``d_first`` .. ``d_last`` of each wide row as an array ``series``."""
     return df.select(*keys, F.array(*day_columns(df, first, last)).alias("series"))

@@ -13,7 +13,7 @@ from shelfwise.functions.days import day_columns
 from shelfwise.operators.calendar import day_calendar
 from shelfwise.operators.ranking import top_n
 from shelfwise.operators.series import PAIR, croston, first_positive, net_units, pair_series, smoothed_level, zero_runs
-from shelfwise.operators.wide import daily_units_by, packed_days, pair_daily_units, sum_series, unpivot_days
+from shelfwise.operators.wide import daily_units_by, packed_days, sum_series, unpivot_days, with_trailing_sums
 from shelfwise.sources.tables import STATES, RetailTables
 
 
@@ -52,11 +52,15 @@ HIERARCHY_COLUMNS = ["state_id", "store_id", "cat_id", "dept_id", "item_id"]
 
 
 def hierarchy_series(daily_units: DataFrame, first: int = 1) -> DataFrame:
-    """Every series of the twelve aggregation levels as an array of daily units from day ``first`` on.
+    """Every series of the twelve aggregation levels as an array of daily units from day ``first`` on."""
+    return summed_levels(packed_days(daily_units, HIERARCHY_COLUMNS, first))
+
+
+def summed_levels(rows: DataFrame) -> DataFrame:
+    """Sum the arrays ``series`` of ``rows`` to the twelve aggregation levels; columns outside a level are null.
 
     Levels without items start from sums per store and department, which are few.
     """
-    rows = packed_days(daily_units, HIERARCHY_COLUMNS, first)
     ranges = sum_series(rows, [c for c in HIERARCHY_COLUMNS if c != "item_id"], few=True)
     out = None
     for level, cols in HIERARCHY_LEVELS:
@@ -185,15 +189,15 @@ def snap_day_uplift(spark: SparkSession, folder: str) -> DataFrame:
 def rolling_28_day_units(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing 28-day net units of every pair on every day.
 
-    Every pair has every day, so a 28-row frame is a 28-day window; the
-    window is partitioned by pair and bounded by the number of days.
+    Whole series are summed; a row for each day is made last.
     """
-    daily = pair_daily_units(RetailTables(spark, folder).daily_units)
-    w = Window.partitionBy(*PAIR).orderBy("day_no").rowsBetween(-27, 0)
+    series = with_trailing_sums(pair_series(RetailTables(spark, folder).daily_units), 28)
+    daily = series.select(*PAIR, F.posexplode("series").alias("pos", "units"), "trailing")
+    day_no = F.col("pos") + 1
     return daily.select(
-        *PAIR, "day_no", "units",
-        F.sum("units").over(w).alias("units_28d"),
-        F.least(F.col("day_no"), F.lit(28)).cast("int").alias("days_in_window"),
+        *PAIR, day_no.alias("day_no"), "units",
+        F.get("trailing", F.col("pos")).alias("units_28d"),
+        F.least(day_no, F.lit(28)).alias("days_in_window"),
     )
 
 
