@@ -146,23 +146,24 @@ def _nearest(centers: list[list[float]]):
     return F.least(*dists)["k"]
 
 
-def kmeans_profiles(profiles: DataFrame, k: int = 8, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def kmeans_profiles(profiles: DataFrame, k: int = 8, seed: int = 7, fit_rounds: int = 10_000) -> DataFrame:
     """Lloyd's algorithm until the assignment is a fixed point.
 
-    Spark ML's k-means|| picks the starting centers; Lloyd rounds then run
-    as DataFrame jobs until no point changes cluster, with each center the
-    mean of its members.  Only the ``k`` centers reach the driver.  Points
-    are checkpointed once so every round reads them without recomputation.
+    Spark ML's k-means picks the centers and moves them until they rest, which
+    takes more rounds the more points there are.  As it rounds distances, Lloyd
+    rounds then run as DataFrame jobs until no point changes cluster, with each
+    center the mean of its members.  Every round brings the points nearer to
+    their centers, so the rounds end.  Only the ``k`` centers reach the driver.
+    Points are checkpointed once so every round reads them without recomputation.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     points = profiles.checkpoint()
     vec = points.select(array_to_vector("profile").alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=fit_rounds, tol=1e-12, featuresCol="features").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = None
-    for _ in range(max_rounds):
+    while True:
         assigned = points.withColumn("cluster", _nearest(centers).cast("int"))
         means = assigned.groupBy("cluster").agg(
             *[F.avg(F.col("profile")[j]).alias(f"c{j}") for j in range(WEEKDAYS)]
@@ -178,11 +179,8 @@ def kmeans_profiles(profiles: DataFrame, k: int = 8, seed: int = 7, max_rounds:
                     new[c] = list(pick)
         moved = max(abs(a - b) for ca, cb in zip(new, centers) for a, b in zip(ca, cb))
         if moved < 1e-12 and len(means) == k:
-            break
+            return assigned.select("store_id", "item_id", "cluster")
         centers = new
-    else:
-        raise RuntimeError(f"clusters still change after {max_rounds} rounds")
-    return assigned.select("store_id", "item_id", "cluster")
 
 
 def kmeans_demand_profiles(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
