@@ -49,15 +49,17 @@ class FeedMerger:
     def pending(self, feed: DataFrame) -> DataFrame:
         """Records of the batches that are not merged yet."""
         done = self.spark.read.parquet(self.merged).select(F.col("source").alias("done"))
-        return feed.join(done, F.col("source").eqNullSafe(F.col("done")), "left_anti")
+        # One row per delivered file: broadcast, so that the records stay where they are.
+        return feed.join(F.broadcast(done), F.col("source").eqNullSafe(F.col("done")), "left_anti")
 
     def merge(self, feed: DataFrame) -> None:
         """Merge every batch of ``feed``, each into a partition of its own."""
-        # File names can be too long for a folder's name; their digests never are.
-        named = normalised(feed).withColumn("batch", F.sha2("source", 256))
-        latest = latest_per_key(named, [*FEED_KEY, "batch"])
+        latest = latest_per_key(normalised(feed), [*FEED_KEY, "source"])
         # Rebalancing gives a batch few files, and splits one that is far larger than the others.
-        latest.hint("rebalance", "batch").write.mode("append").partitionBy("batch").parquet(self.records)
+        dealt = latest.hint("rebalance", "source")
+        # File names can be too long for a folder's name; their digests never are.
+        named = dealt.withColumn("batch", F.sha2("source", 256)).drop("source")
+        named.write.mode("append").partitionBy("batch").parquet(self.records)
         feed.groupBy("source").agg(F.min("received_at").alias("first_received")).write.mode("append").parquet(self.merged)
 
     def run(self, feed: DataFrame) -> DataFrame:
@@ -71,7 +73,7 @@ class FeedMerger:
         batches = began.select("batch_source", F.floor(F.unix_date(F.col("first_received").cast("date")) / DAYS_PER_COMMIT).alias("period"))
         for (period,) in batches.select("period").distinct().orderBy("period").collect():
             group = batches.where(F.col("period").eqNullSafe(F.lit(period)))
-            self.merge(feed.join(group, F.col("source").eqNullSafe(F.col("batch_source")), "left_semi"))
+            self.merge(feed.join(F.broadcast(group), F.col("source").eqNullSafe(F.col("batch_source")), "left_semi"))
         return self.current()
 
 

@@ -254,6 +254,22 @@ def test_stopped_feed_merge_keeps_the_groups_it_committed(spark, tmp_path, monke
     assert {r.record_id for r in merger.run(feed).collect()} == {1, 2, 3, 4, 5} and merger.pending(feed).count() == 0
 
 
+def test_feed_merge_picks_batches_without_moving_records(spark, tmp_path, monkeypatch, capsys):
+    # Made-up records: one batch a month.
+    rows = [(n, "a", "AZ_1", f"d_{n}", n, dt.datetime(2021, n, 3), f"file {n}") for n in range(1, 4)]
+    spark.createDataFrame(rows, FEED_SCHEMA).write.parquet(str(tmp_path / "feed"))
+    monkeypatch.setattr(FeedMerger, "merge", lambda self, group: group.explain("simple"))
+    # Tables that are too large to be broadcast unasked.
+    monkeypatch.setattr(FeedMerger, "current", lambda self: None)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        FeedMerger(spark, str(tmp_path / "table")).run(spark.read.parquet(str(tmp_path / "feed")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plans = capsys.readouterr().out
+    assert plans.count("== Physical Plan ==") == 3 and "SortMergeJoin" not in plans
+
+
 def test_streamed_view_resumes_after_some_files(spark, tmp_path):
     # Made-up records: a correction, an older record that comes late, a redelivery and a null.
     at = lambda hour: dt.datetime(2021, 5, 2, hour)
