@@ -7,7 +7,9 @@ digest gives it away, which frees further cells.
 
 A fingerprint holds several such tables.  The first has half of all digests, the next
 half of the rest, and so on, so that each is twice as large for its share of the text as
-the one before.  Where a table can't be peeled, larger ones estimate what differs.
+the one before.  Digests without a cell of their own are listed too.  So a fingerprint can
+be read out whole, and two that differ in more than their tables can tell are compared
+digest by digest.
 """
 
 from __future__ import annotations
@@ -51,16 +53,23 @@ def _check(digest: Column) -> Column:
 
 
 def fingerprint(digests: Column) -> Column:
-    """The fingerprint of ``digests``: ``place:count:digests:checks`` of each used cell, the last two as XORs."""
+    """The fingerprint of ``digests``: ``place:count:digests:checks`` of each used cell, the last two as XORs.
+
+    A digest that shares all its cells follows as ``:1:digest``.
+    """
 
     def cells(own: Column, table: Column, p: int) -> Column:
         # Digests are told apart by the bits that give their place, which is cheaper than the place itself.
         bits = lambda d: d.bitwiseAND(F.lit((WIDTH - 1) << 8 * p))
         used = F.sort_array(F.array_distinct(F.transform(own, bits)))
-        return F.transform(used, lambda at: _let(F.filter(own, lambda d: bits(d) == at), lambda held: F.concat_ws(
+        return F.transform(used, lambda at: _let(F.filter(own, lambda d: bits(d) == at), lambda held: F.struct(F.concat_ws(
             ":", (table * 3 * WIDTH + _place(at, p)).cast("string"), F.size(held).cast("string"),
             F.aggregate(held, F.lit(0).cast("long"), lambda x, d: x.bitwiseXOR(d)).cast("string"),
-            F.aggregate(held, F.lit(0), lambda x, d: x.bitwiseXOR(_check(d))).cast("string"))))
+            F.aggregate(held, F.lit(0), lambda x, d: x.bitwiseXOR(_check(d))).cast("string")).alias("printed"),
+            F.when(F.size(held) == 1, held[0]).alias("alone"))))
+
+    def listed(own: Column, found: Column) -> Column:
+        return F.transform(F.sort_array(F.array_except(own, found.alone)), lambda d: F.concat(F.lit(":1:"), d.cast("string")))
 
     def tables(every: Column) -> Column:
         placed = F.transform(every, lambda d: F.struct(_table_of(d).alias("table"), d.alias("digest")))
@@ -68,13 +77,19 @@ def fingerprint(digests: Column) -> Column:
             t.alias("table"), F.filter(all_, lambda d: d.table == t).digest.alias("own"))))
 
     # Bound first: an expression inside a lambda would run again for every table.
-    return F.array_join(F.flatten(F.transform(_let(digests, tables), lambda t: _let(t.own, lambda own: F.concat(
-        *[cells(own, t.table, p) for p in range(3)])))), " ")
+    return F.array_join(F.flatten(F.transform(_let(digests, tables), lambda t: _let(t.own, lambda own: _let(
+        F.concat(*[cells(own, t.table, p) for p in range(3)]), lambda found: F.concat(found.printed, listed(own, found)))))), " ")
+
+
+def held_digests(printed: Column) -> Column:
+    """All digests of a printed fingerprint."""
+    alone = F.filter(F.split(printed, " "), lambda c: F.split_part(c, F.lit(":"), F.lit(2)) == "1")
+    return F.array_distinct(F.transform(alone, lambda c: F.split_part(c, F.lit(":"), F.lit(3)).cast("long")))
 
 
 def _cells(printed: Column) -> Column:
     """The cells of a printed fingerprint: a map from place to count and XORs."""
-    used = F.filter(F.split(printed, " "), lambda c: c != "")
+    used = F.filter(F.split(printed, " "), lambda c: (c != "") & ~c.startswith(":"))
     return F.map_from_entries(F.transform(used, lambda c: _let(F.split(c, ":"), lambda f: F.struct(
         f[0].cast("int").alias("at"), F.struct(f[1].cast("int").alias("n"), f[2].cast("long").alias("key"), f[3].cast("int").alias("check")).alias("cell")))))
 
@@ -114,31 +129,25 @@ def _peel(cells: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, freed)
 
 
-def _apart(a: Column, b: Column) -> Column:
-    """``differing`` of two fingerprints' cells."""
-    stuck = lambda end: F.coalesce(F.array_max(F.transform(end.cells, lambda c: F.floor(c.at / (3 * WIDTH)).cast("int"))), F.lit(-1))
-    known = lambda end, last: F.when(last < 0, end.digests).otherwise(F.filter(end.digests, lambda d: _table_of(d) > last))
-    return _let(_peel(_subtract(a, b)), lambda end: _let(stuck(end), lambda last: _let(known(end, last), lambda found: F.struct(
-        found.alias("digests"), (F.size(found) * F.pow(F.lit(2.0), last + 1)).alias("apart")))))
+def _apart(a: Column, b: Column, a_cells: Column, b_cells: Column) -> Column:
+    """Digests that only one of two printed fingerprints has."""
+    peeled = _let(_peel(_subtract(a_cells, b_cells)), lambda end: F.when(F.size(end.cells) == 0, end.digests))
+    read_out = _let(F.struct(held_digests(a).alias("a"), held_digests(b).alias("b")), lambda both: F.concat(
+        F.array_except(both.a, both.b), F.array_except(both.b, both.a)))
+    return F.coalesce(peeled, read_out)
 
 
 def differing(a: Column, b: Column) -> Column:
-    """What two printed fingerprints tell apart: ``digests`` that only one has, and how many there are (``apart``).
-
-    If every table can be peeled, the digests are complete and ``apart`` is their number.
-    Otherwise they are those of the tables after the last that can't be, and ``apart`` is
-    estimated from these tables' share of all digests.
-    """
-    return _apart(_cells(a), _cells(b))
+    """What two printed fingerprints tell apart: ``digests`` that only one has, and how many there are (``apart``)."""
+    return _let(_apart(a, b, _cells(a), _cells(b)), lambda found: F.struct(found.alias("digests"), F.size(found).alias("apart")))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Shared paragraphs among all paragraphs of two printed fingerprints (0 to 1); 1 if they are equal."""
     # Every digest is in three cells.
     held = lambda cells: F.aggregate(F.map_values(cells), F.lit(0), lambda n, c: n + c.n) / 3
-    counts = lambda both: F.struct((held(both.a) + held(both.b)).alias("all"), _apart(both.a, both.b).apart.alias("apart"))
-    ratio = _let(_let(F.struct(_cells(a).alias("a"), _cells(b).alias("b")), counts), lambda s: F.greatest(
-        F.lit(0.0), (s["all"] - s.apart) / (s["all"] + s.apart)))
+    counts = lambda both: F.struct((held(both.a) + held(both.b)).alias("all"), F.size(_apart(a, b, both.a, both.b)).alias("apart"))
+    ratio = _let(_let(F.struct(_cells(a).alias("a"), _cells(b).alias("b")), counts), lambda s: (s["all"] - s.apart) / (s["all"] + s.apart))
     return F.when(a == b, 1.0).otherwise(ratio)
 
 
@@ -149,7 +158,7 @@ def compare_versions(docs: DataFrame, versions: dict[str, str], text_col: str =
     the likeness.  Added are ``fingerprint``, ``<version>_fingerprint`` and those
     columns; columns of these names are replaced.  Null texts count as empty.
     Texts with the same set of paragraphs have the same fingerprint.  The likeness
-    is exact up to about 60 differing paragraphs and an estimate beyond.
+    is exact, and can be worked out again from the fingerprints alone.
     """
     printed = {text_col: "fingerprint"} | {c: f"{c}_fingerprint" for c in versions}
     hashed = docs.withColumns({f"_digests_{c}": paragraph_digests(F.col(c)) for c in printed})

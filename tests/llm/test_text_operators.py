@@ -232,7 +232,7 @@ def test_likeness_of_long_texts_is_estimated_from_their_fingerprints(spark):
     compared = fingerprints.compare_versions(spark.createDataFrame(pairs, "text string, other string"), {"other": "near"})
     for row in compared.withColumn("again", fingerprints.likeness(F.col("fingerprint"), F.col("other_fingerprint"))).collect():
         a, b = set(row.text.split("\n")), set(row.other.split("\n"))
-        assert row.near == row.again == pytest.approx(len(a & b) / len(a | b), abs=0.15)
+        assert row.near == row.again == pytest.approx(len(a & b) / len(a | b), abs=1e-12)
         assert (row.fingerprint == row.other_fingerprint) == (a == b)
 
 
