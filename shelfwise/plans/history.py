@@ -6,13 +6,17 @@ aggregation; the calendar (one row per trading day) is broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.days import day_columns
 from shelfwise.operators.calendar import day_calendar
 from shelfwise.operators.ranking import top_n
-from shelfwise.operators.series import PAIR, croston, first_positive, net_units, pair_series, smoothed_level, zero_runs
+from shelfwise.operators.series import PAIR, croston, first_positive, net_units, pair_series, smoothed_level
 from shelfwise.operators.wide import daily_units_by, packed_days, sum_series, unpivot_days, with_trailing_sums
 from shelfwise.sources.tables import STATES, RetailTables
 
@@ -219,12 +223,33 @@ def item_first_sale_day(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _zero_runs_of():
+    """The step of :func:`_zero_run_table` in a task, built as a closure so it ships by value to workers."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column("series").flatten()
+            # A null day ends a run, like one with units.
+            units = values.fill_null(-1).to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            sold = (units > 0).any(axis=1)
+            units, rows = units[sold], batch.filter(pa.array(sold))
+            first = (units > 0).argmax(axis=1)
+            zero = np.zeros((len(units), units.shape[1] + 2), np.int8)
+            zero[:, 1:-1] = (units == 0) & (np.arange(units.shape[1]) > first[:, None])
+            change = np.diff(zero, axis=1)
+            (row, start), (_, end) = np.nonzero(change == 1), np.nonzero(change == -1)
+            ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(units)))])
+            runs = pa.StructArray.from_arrays([pa.array(start + 1, pa.int32()), pa.array(end - start, pa.int32())], ["start", "len"])
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns[:-1], pa.array(first + 1, pa.int32()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), runs)],
+                [*rows.schema.names[:-1], "first", "runs"])
+
+    return found
+
+
 def _zero_run_table(daily_units: DataFrame) -> DataFrame:
-    series = pair_series(daily_units)
-    first = first_positive(F.col("series"))
-    return series.select(*PAIR, first.alias("first"), "series").where(F.col("first").isNotNull()).select(
-        *PAIR, "first", zero_runs(F.col("series"), F.col("first")).alias("runs")
-    )
+    """Pairs that sold, with their ``first`` such day and the maximal ``runs`` of exact zeros after it."""
+    return sum_series(packed_days(daily_units, PAIR), PAIR, then=_zero_runs_of(), found="first int, runs array<struct<start:int,len:int>>")
 
 
 def longest_zero_run(spark: SparkSession, folder: str) -> DataFrame:
